@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.timestamps import utc_timestamp
+from starforge.functions.timestamps import date_key, utc_timestamp
 from starforge.operators.dates import calendar_attributes, date_bounds, date_spine, union_event_dates
 from starforge.operators.keys import surrogate_key
 from starforge.operators.lookups import lookup_attributes
@@ -59,21 +59,33 @@ def dim_address(src: Sources, province: DataFrame | None = None) -> DataFrame:
     )
 
 
-def dim_store(orders: DataFrame, address: DataFrame) -> DataFrame:
-    """Stores seen on orders, each with the province of the addresses their orders ship to.
+def dim_store(src: Sources, address: DataFrame | None = None) -> DataFrame:
+    """Stores known from the orders that name them.
 
-    No store master is delivered, so a store is known only by the ids on its
-    orders.  ``province_sk`` is the store's most frequent shipping province,
-    ties broken by the smallest key; NULL when none of its orders has one.
+    No store master is delivered, so a store is its id on orders: how many
+    orders name it, the first and last order date key, and the province its
+    orders most often ship to (ties to the smallest key), NULL when none of
+    its orders ships to a known province.
     """
-    o = orders.where(F.col("store_id").isNotNull()).select("store_id", "shipping_address_id")
+    address = address if address is not None else dim_address(src)
+    o = src["sales_order"].where(F.col("store_id").isNotNull()).select(
+        "store_id", "shipping_address_id", F.col("order_date")
+    )
+    stores = o.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.min(date_key("order_date")).alias("first_date_sk"),
+        F.max(date_key("order_date")).alias("last_date_sk"),
+    )
     with_prov = lookup_attributes(o, address, "shipping_address_id", "address_id_src", {"province_sk": "province_sk"})
-    counts = with_prov.groupBy("store_id", "province_sk").agg(F.count(F.lit(1)).alias("n"))
+    counts = with_prov.where(F.col("province_sk").isNotNull()).groupBy("store_id", "province_sk").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     best = counts.groupBy("store_id").agg(
-        F.max_by(F.col("province_sk"), F.struct(F.col("province_sk").isNotNull(), F.col("n"), -F.coalesce(F.col("province_sk"), F.lit(0)))).alias("province_sk"),
-        F.sum("n").alias("n_orders"),
+        F.max_by("province_sk", F.struct(F.col("n"), -F.col("province_sk"))).alias("province_sk")
+    )
+    return stores.join(best, "store_id", "left").select(
+        F.col("store_id").alias("store_id_src"), "province_sk", "n_orders", "first_date_sk", "last_date_sk"
     )
-    return best.select(F.col("store_id").alias("store_id_src"), "province_sk", "n_orders")
 
 
 def dim_product(src: Sources) -> DataFrame:
@@ -86,7 +98,8 @@ def dim_product(src: Sources) -> DataFrame:
     )
 
 
-CUSTOMER_ORDER = ("customer_id", "email", "first_name", "last_name", "phone", "status", "created_at")
+CUSTOMER_ORDER = ("customer_id", "email", "first_name", "last_name", "phone", "status", "created_at",
+                  "customer_code", "address_id")
 
 
 def dim_customer(src: Sources) -> DataFrame:
