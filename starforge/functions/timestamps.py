@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 date-time: date, space or T, time with optional seconds and fraction,
+# ISO 8601 date-time: date, space or T, HH:mm:ss with an optional fraction,
 # optional Z or +-HH:MM.
 ISO_DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 )
 _OFFSET_PATTERN = r"([+-])(\d{2}):(\d{2})$"
 

@@ -262,3 +262,123 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.kpi_scorecard(
         _src(spark, folder, *ORDER_SOURCES, "payment", "shipment", "web_session", "nps_response")
     )
+
+
+# ----------------------------------------------------------------- quality
+
+def dq_expected_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and undeclared columns of each source (reads the stored schemas as they are)."""
+    from starforge.plans import quality
+    from starforge.sources.schemas import SOURCE_NAMES
+
+    stored = {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in SOURCE_NAMES}
+    return quality.dq_expected_columns(spark, stored)
+
+
+def dq_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Timestamp text values that are not valid ISO 8601 date-times."""
+    from starforge.plans import quality
+    from starforge.sources.schemas import TIMESTAMP_COLUMNS
+
+    return quality.dq_types(_src(spark, folder, *TIMESTAMP_COLUMNS))
+
+
+def dq_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated first-column keys per source and whether the repeats are copies."""
+    from starforge.plans import quality
+
+    return quality.dq_unique_key(_src(spark, folder, *quality.UNIQUE_KEY_TABLES))
+
+
+def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of critical columns."""
+    from starforge.plans import quality
+
+    return quality.dq_not_null(_src(spark, folder, *quality.NOT_NULL_TABLES))
+
+
+def dq_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan foreign keys per relation."""
+    from starforge.plans import quality
+
+    return quality.dq_referential_integrity(io.read_sources(spark, folder))
+
+
+def dq_value_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Controlled range checks."""
+    from starforge.plans import quality
+
+    return quality.dq_value_domain(_src(spark, folder, "nps_response", "sales_order_item", "payment", "shipment"))
+
+
+def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation report of the sources; rows with bad timestamps or scores go to a quarantine table."""
+    from starforge.plans import quality, warehouse
+
+    src = _src(spark, folder, *quality.VALIDATION_DUPLICATE_TABLES)
+    target = f"{warehouse_root(spark)}/quarantine/{warehouse.new_run_folder('').rsplit('/', 1)[-1]}"
+    io.write_table(quality.quarantine_rows(src), target)
+    return quality.validate_sources(src)
+
+
+# ------------------------------------------------------------------- build
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Where builds write: ``starforge.warehouse.dir`` if set, else a folder under the checkpoint folder."""
+    from starforge.operators.keys import checkpoint_dir
+
+    configured = spark.conf.get("starforge.warehouse.dir", None)
+    return configured or f"{checkpoint_dir(spark).rstrip('/')}/starforge-warehouse"
+
+
+def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six dimensions to a new run folder; row counts of the written tables."""
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    return warehouse.build_dimensions(spark, io.read_sources(spark, folder), warehouse.new_run_folder(warehouse_root(spark)))
+
+
+def build_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write dimensions, then the six facts from the written dimensions; row counts of the facts."""
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    src = io.read_sources(spark, folder)
+    run = warehouse.new_run_folder(warehouse_root(spark))
+    warehouse.build_dimensions(spark, src, run)
+    return warehouse.build_facts(spark, src, run)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the star; row counts of the twelve written tables."""
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    return warehouse.build_warehouse(spark, folder, warehouse_root(spark)).counts
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read per source and written per table in a full build."""
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    return warehouse.build_warehouse(spark, folder, warehouse_root(spark)).audit
+
+
+def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The post-build check report over the tables of a full build."""
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    return warehouse.build_warehouse(spark, folder, warehouse_root(spark)).report
+
+
+def publish_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, then register the twelve tables for SQL in database ``starforge``; counts through SQL."""
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    root = warehouse_root(spark)
+    result = warehouse.build_warehouse(spark, folder, root)
+    return warehouse.publish_star(spark, result.run, "starforge", f"{root}/catalog")
