@@ -382,3 +382,123 @@ def publish_star(spark: SparkSession, folder: str) -> DataFrame:
     root = warehouse_root(spark)
     result = warehouse.build_warehouse(spark, folder, root)
     return warehouse.publish_star(spark, result.run, "starforge", f"{root}/catalog")
+
+
+# ---------------------------------------------------------------- cleaning
+
+def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names and emails trimmed, single-spaced and case-folded."""
+    from starforge.plans import cleaning
+
+    return cleaning.normalized_customers(_src(spark, folder, "shopper"))
+
+
+def conform_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical spelling of every raw value of the coded columns."""
+    from starforge.plans import cleaning
+
+    return cleaning.conform_domain(_src(spark, folder, "shipment", "web_session", "payment", "sales_order"))
+
+
+def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order headers."""
+    from starforge.plans import cleaning
+
+    return cleaning.coerce_types(_src(spark, folder, "sales_order"))
+
+
+def fill_missing_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's province, from shipping or customer address."""
+    from starforge.plans import cleaning
+
+    _prepare(spark)
+    return cleaning.fill_missing_province(_src(spark, folder, "sales_order", "shopper", *GEO))
+
+
+def map_source_to_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's channel from its traffic source (default mapping)."""
+    from starforge.plans import cleaning
+
+    _prepare(spark)
+    return cleaning.map_source_to_channel(_src(spark, folder, "web_session", *CHANNEL))
+
+
+def category_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Root, depth and path of each product category."""
+    from starforge.plans import cleaning
+
+    return cleaning.category_hierarchy(_src(spark, folder, "product_category"))
+
+
+def normalize_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey scores on a 0-10 scale."""
+    from starforge.plans import cleaning
+
+    return cleaning.normalize_score(_src(spark, folder, "nps_response"))
+
+
+# --------------------------------------------------------------- analytics
+
+def active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers with sales per month."""
+    from starforge.plans import analytics
+
+    return analytics.active_customers_approx(_src(spark, folder, "sales_order"))
+
+
+def session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and p90 session duration by device."""
+    from starforge.plans import analytics
+
+    return analytics.session_duration_quantiles(_src(spark, folder, "web_session"))
+
+
+def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, net sales and first and last purchase per customer."""
+    from starforge.plans import analytics
+
+    return analytics.customer_sales_summary(_src(spark, folder, *ORDER_SOURCES))
+
+
+def sales_by_root_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and units by top-level category."""
+    from starforge.plans import analytics
+
+    return analytics.sales_by_root_category(_src(spark, folder, *ORDER_SOURCES, "product", "product_category"))
+
+
+def unpaid_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales orders not covered by approved payments."""
+    from starforge.plans import analytics
+
+    return analytics.unpaid_sales_orders(_src(spark, folder, "sales_order", "payment"))
+
+
+def carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments, deliveries and lead times per carrier."""
+    from starforge.plans import analytics
+
+    return analytics.carrier_performance(_src(spark, folder, "shipment"))
+
+
+def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and orders for every calendar day."""
+    from starforge.plans import analytics
+
+    return analytics.daily_sales_calendar(
+        _src(spark, folder, *ORDER_SOURCES, "payment", "shipment", "web_session", "nps_response")
+    )
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of active customers who bought more than once."""
+    from starforge.plans import analytics
+
+    return analytics.repeat_purchase_rate(_src(spark, folder, "sales_order"))
+
+
+def session_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-day visit-to-purchase conversion per day."""
+    from starforge.plans import analytics
+
+    return analytics.session_order_conversion(_src(spark, folder, "web_session", "sales_order"))
