@@ -8,6 +8,10 @@ reliable checkpoint: range bounds are sampled, so two evaluations of the same
 plan could split the rows differently.  The per-partition row counts form a
 table with one row per partition; their running sum is each partition's
 offset, and the key is ``start + offset + position``.
+
+Small inputs skip all that: when the optimizer's size estimate of the input
+(no job is run to get it) is under ``single_task_bytes``, one ordered
+``row_number()`` window numbers the rows in a single task.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ _PID = "__sk_partition"
 _POS = "__sk_position"
 _TIE = "__sk_tie"
 
+# Estimated plan size under which one task numbers all rows.
+SINGLE_TASK_BYTES = 16 * 1024 * 1024
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
@@ -52,12 +59,19 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return out
 
 
+def estimated_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, from file sizes and statistics; no job is run."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def surrogate_key(
     df: DataFrame,
     order_by: Sequence[str | Column],
     sk_name: str,
     start: int = 1,
     num_partitions: int | None = None,
+    single_task_bytes: int = SINGLE_TASK_BYTES,
 ) -> DataFrame:
     """Number the rows ``start, start+1, ...`` without gaps in ``order_by`` order.
 
@@ -69,10 +83,14 @@ def surrogate_key(
     tiebreaker spreads such a hot tie over several partitions.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     order = _order_columns(order_by)
+    if num_partitions is None and estimated_size_bytes(df) <= single_task_bytes:
+        # proven small: one ordered window in one task
+        sk = (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("long")
+        return df.select(sk.alias(sk_name), *[F.col(c) for c in cols])
+    checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.withColumn(_TIE, F.rand(seed=17))
         .repartitionByRange(max(n, 1), *order, F.col(_TIE))

@@ -90,8 +90,8 @@ def dim_store(src: Sources, address: DataFrame | None = None) -> DataFrame:
 
 def dim_product(src: Sources) -> DataFrame:
     """Products keyed 1, 2, ... in sku order, with their direct category's name."""
-    p = lookup_attributes(src["product"], src["product_category"], "category_id", "category_id", {"name": "category_name"})
-    keyed = surrogate_key(p, ["sku", "product_id"], "product_sk")
+    keyed = surrogate_key(src["product"], ["sku", "product_id"], "product_sk")
+    keyed = lookup_attributes(keyed, src["product_category"], "category_id", "category_id", {"name": "category_name"})
     return keyed.select(
         "product_sk", F.col("product_id").alias("product_id_src"), "sku", "name", "category_id",
         "category_name", "list_price", "status", "created_at",
