@@ -502,3 +502,33 @@ def session_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
     from starforge.plans import analytics
 
     return analytics.session_order_conversion(_src(spark, folder, "web_session", "sales_order"))
+
+
+# --------------------------------------------------------------- streaming
+
+def online_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the session stream over what has arrived and return the daily activity table."""
+    import uuid
+
+    from starforge.streaming import activity
+
+    root = f"{warehouse_root(spark)}/online_activity/{uuid.uuid4().hex}"
+    query = activity.run_online_activity(spark, folder, root, available_now=True)
+    query.awaitTermination()
+    return activity.read_online_activity(spark, root)
+
+
+def nps_latest_answer(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the survey responses into a fresh answer table (as a stream) and return it."""
+    import uuid
+
+    from starforge.streaming import answers
+
+    root = f"{warehouse_root(spark)}/nps_answers/{uuid.uuid4().hex}"
+    query = answers.run_answer_stream(spark, folder, root, available_now=True)
+    query.awaitTermination()
+    table = answers.current_answers(spark, root)
+    if table is None:
+        return spark.createDataFrame([], "nps_id bigint, responded_at timestamp_ntz, channel_id bigint, "
+                                         "customer_id bigint, score int")
+    return table.select(*answers.ANSWER_COLUMNS)

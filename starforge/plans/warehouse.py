@@ -51,35 +51,6 @@ PARTITION_COLUMN = "month_key"
 
 # ------------------------------------------------------------------ helpers
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a temporary name in the same folder, then rename."""
-    target, fs = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    target, fs = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
 def new_run_folder(root: str) -> str:
     """A fresh run folder under the warehouse root."""
     return f"{root.rstrip('/')}/runs/{uuid.uuid4().hex}"
@@ -87,7 +58,7 @@ def new_run_folder(root: str) -> str:
 
 def published_run(spark: SparkSession, root: str) -> str | None:
     """The run folder currently published under ``root``, if any."""
-    return _read_text(spark, f"{root.rstrip('/')}/CURRENT")
+    return io.read_text(spark, f"{root.rstrip('/')}/CURRENT")
 
 
 def read_table(spark: SparkSession, run: str, name: str) -> DataFrame:
@@ -172,7 +143,7 @@ def build_warehouse(spark: SparkSession, source_folder: str, root: str, strict:
         if strict:
             raise
     if passed:
-        _write_text(spark, f"{root.rstrip('/')}/CURRENT", run)
+        io.write_text_atomic(spark, f"{root.rstrip('/')}/CURRENT", run)
     return BuildResult(run, counts, audit, report, passed)
 
 
