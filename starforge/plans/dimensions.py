@@ -88,6 +88,12 @@ def dim_store(src: Sources, address: DataFrame | None = None) -> DataFrame:
     )
 
 
+def product_keys(src: Sources) -> DataFrame:
+    """``product_sk`` and ``product_id_src`` only, numbered exactly as in ``dim_product``."""
+    keyed = surrogate_key(src["product"].select("product_id", "sku"), ["sku", "product_id"], "product_sk")
+    return keyed.select("product_sk", F.col("product_id").alias("product_id_src"))
+
+
 def dim_product(src: Sources) -> DataFrame:
     """Products keyed 1, 2, ... in sku order, with their direct category's name."""
     keyed = surrogate_key(src["product"], ["sku", "product_id"], "product_sk")

@@ -70,7 +70,7 @@ def key_crosswalk(src: Sources) -> DataFrame:
 
 def sales_line_detail(src: Sources) -> DataFrame:
     """Order lines with the order's store, customer, status, currency, province and gross amount."""
-    lines = facts.lines_with_order(src)
+    lines = facts.lines_with_order(src, with_province=True)
     return lines.select(
         *facts.LINE_COLUMNS, gross_line_amount().alias("amount"), "store_id_src", "customer_id", "status",
         "currency_code", "province_sk",

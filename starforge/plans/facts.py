@@ -33,15 +33,28 @@ def _dim(given: Mapping[str, DataFrame] | None, name: str, src: Sources) -> Data
     return builder(src)
 
 
-def orders_with_keys(src: Sources, dimensions: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Orders with date key, channel key and shipping-province key (one row per order)."""
+def orders_with_keys(src: Sources, dimensions: Mapping[str, DataFrame] | None = None,
+                     with_province: bool = True) -> DataFrame:
+    """Orders with date key, channel key and, when asked, shipping-province key (one row per order).
+
+    The address lookup is a join with a large dimension that Spark cannot drop
+    when its columns go unused (it cannot prove the key unique), so callers
+    that do not need the province leave it out.
+    """
     o = src["sales_order"]
     o = lookup_surrogate_key(o, _dim(dimensions, "dim_channel", src), "channel_id", "channel_id_src", "channel_sk")
-    o = lookup_attributes(o, _dim(dimensions, "dim_address", src), "shipping_address_id", "address_id_src",
-                          {"province_sk": "province_sk"})
+    if with_province:
+        o = lookup_attributes(o, _dim(dimensions, "dim_address", src), "shipping_address_id", "address_id_src",
+                              {"province_sk": "province_sk"})
     return o.withColumn("date_sk", date_key("order_date"))
 
 
+def _product_keys(dimensions: Mapping[str, DataFrame] | None, src: Sources) -> DataFrame:
+    if dimensions is not None and "dim_product" in dimensions:
+        return dimensions["dim_product"]
+    return dims.product_keys(src)
+
+
 def fact_sales_order(src: Sources, dimensions: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per order and matching customer row, amounts unchanged."""
     o = orders_with_keys(src, dimensions)
@@ -52,19 +65,22 @@ def fact_sales_order(src: Sources, dimensions: Mapping[str, DataFrame] | None =
     )
 
 
-def lines_with_order(src: Sources, dimensions: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def lines_with_order(src: Sources, dimensions: Mapping[str, DataFrame] | None = None,
+                     with_province: bool = False) -> DataFrame:
     """Order lines left-joined to their order's keyed header, plus product key and line amounts.
 
     The one large-to-large join of the line facts: lines and orders shuffle on
     ``order_id``; the smaller dimensions are joined after it.
     """
-    header = orders_with_keys(src, dimensions).select(
-        F.col("order_id").alias("__order_id"), "date_sk", "channel_sk", "province_sk",
+    header = orders_with_keys(src, dimensions, with_province)
+    province = [F.col("province_sk")] if with_province else []
+    header = header.select(
+        F.col("order_id").alias("__order_id"), "date_sk", "channel_sk", *province,
         F.col("store_id").alias("store_id_src"), F.col("customer_id"), F.col("status"), F.col("currency_code"),
     )
     items = src["sales_order_item"]
     joined = items.join(header, items["order_id"] == header["__order_id"], "left").drop("__order_id")
-    joined = lookup_surrogate_key(joined, _dim(dimensions, "dim_product", src), "product_id", "product_id_src", "product_sk")
+    joined = lookup_surrogate_key(joined, _product_keys(dimensions, src), "product_id", "product_id_src", "product_sk")
     return joined.withColumn("line_total", net_line_amount())
 
 

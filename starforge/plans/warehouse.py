@@ -75,12 +75,14 @@ def read_star(spark: SparkSession, run: str, names=OUTPUT_TABLES) -> dict[str, D
 def write_fact(df: DataFrame, path: str, date_key: str) -> None:
     """Store a fact partitioned by month of its date key.
 
-    Rows are range-partitioned on (month, date key) first, so each task writes
-    a few contiguous months instead of one file per month per input split, and
-    a busy month is spread over several tasks.
+    A ``rebalance`` on the month lets adaptive execution cluster each month
+    into a few tasks of the advisory size, splitting a busy month over several
+    and merging quiet ones, so files stay few and even.  Unlike a range
+    repartition it needs no sampling pass, which would evaluate the fact's
+    joins twice.
     """
     month = (F.col(date_key) / 100).cast("int")
-    staged = df.withColumn(PARTITION_COLUMN, month).repartitionByRange(F.col(PARTITION_COLUMN), F.col(date_key))
+    staged = df.withColumn(PARTITION_COLUMN, month).hint("rebalance", PARTITION_COLUMN)
     io.write_table(staged, path, partition_by=(PARTITION_COLUMN,))
 
 
