@@ -73,13 +73,15 @@ def type_conversion_failures(df: DataFrame, table: str, types: Mapping[str, str]
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """One row per key value found in more than one row: row count and distinct whole rows.
 
-    Rows are first reduced to distinct whole rows with their multiplicity (a
-    hot key with many copies collapses in the partial aggregate), then grouped
-    by key.
+    Repeated keys are found first from a per-key count (partial aggregation,
+    one small row per key and task); only the rows of those keys are then
+    grouped as whole rows, so a table with few repeats is not shuffled whole.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    rows = df.join(repeated.select(key), key, "left_semi")
+    copies = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_key = copies.groupBy(key).agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-    return per_key.where(F.col("n_rows") > 1).select(
+    return per_key.select(
         F.lit(table).alias("table"), F.col(key).cast("bigint").alias("key_value"),
         F.col("n_rows").cast("bigint"), F.col("n_distinct_rows").cast("bigint"),
     )
