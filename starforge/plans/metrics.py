@@ -9,7 +9,7 @@ Money sums are exact decimals.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,39 +47,66 @@ def order_line_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def included_orders(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Orders whose status counts as sales."""
-    return src["sales_order"].where(is_included_sale("status", rules))
+Period = tuple[str, str] | None
 
 
-def included_order_totals(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def in_period(text: Column | str, period: Period) -> Column:
+    """The date as written lies in ``period`` = (first, last) ISO dates, both included; no period keeps all."""
+    if period is None:
+        return F.lit(True)
+    d = F.to_date(local_timestamp(text))
+    return F.coalesce(d.between(F.lit(period[0]).cast("date"), F.lit(period[1]).cast("date")), F.lit(False))
+
+
+def included_orders(src: Sources, rules: Rules = DEFAULT_RULES, period: Period = None) -> DataFrame:
+    """Orders whose status counts as sales, optionally dated within a period."""
+    o = src["sales_order"].where(is_included_sale("status", rules))
+    return o if period is None else o.where(in_period("order_date", period))
+
+
+def included_order_totals(src: Sources, rules: Rules = DEFAULT_RULES, period: Period = None) -> DataFrame:
     """Included orders that have lines, with their line totals and header attributes."""
     totals = order_line_totals(src["sales_order_item"])
-    return included_orders(src, rules).join(totals, "order_id", "inner")
+    return included_orders(src, rules, period).join(totals, "order_id", "inner")
+
+
+def _grouped(df: DataFrame, by: Sequence[str]):
+    """Group by order-header columns (``month_key`` is derived from the order date); no columns is one row."""
+    cols = [month_key("order_date").alias("month_key") if c == "month_key" else F.col(c) for c in by]
+    return df.groupBy(*cols)
 
 
 # ---------------------------------------------------------------------- KPIs
 
-def kpi_total_sales(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Net sales, gross sales and units over lines of orders that count as sales."""
-    t = included_order_totals(src, rules)
-    return t.agg(
+def kpi_total_sales(src: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[str] = (),
+                    period: Period = None) -> DataFrame:
+    """Net sales, gross sales and units over lines of orders that count as sales.
+
+    ``by`` names order-header columns (or ``month_key``) to group on and
+    ``period`` limits orders to an inclusive date range; by default one row
+    over everything.
+    """
+    t = included_order_totals(src, rules, period)
+    return _grouped(t, by).agg(
         F.sum("net_sales").cast(SUM_MONEY).alias("net_sales"),
         F.sum("gross_sales").cast(SUM_MONEY).alias("gross_sales"),
         F.sum("units").cast("bigint").alias("units"),
     )
 
 
-def kpi_active_customers(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct non-null customers with an order that counts as sales."""
-    return included_orders(src, rules).agg(F.count_distinct("customer_id").alias("active_customers"))
+def kpi_active_customers(src: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[str] = (),
+                         period: Period = None) -> DataFrame:
+    """Distinct non-null customers with an order that counts as sales (grouping and period as in kpi_total_sales)."""
+    return _grouped(included_orders(src, rules, period), by).agg(F.count_distinct("customer_id").alias("active_customers"))
 
 
-def kpi_average_ticket(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Net sales per counting order that has lines."""
-    t = included_order_totals(src, rules)
-    agg = t.agg(F.sum("net_sales").cast(SUM_MONEY).alias("net_sales"), F.count(F.lit(1)).alias("n_orders"))
-    return agg.select("net_sales", "n_orders", _ratio(F.col("net_sales"), F.col("n_orders")).alias("avg_ticket"))
+def kpi_average_ticket(src: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[str] = (),
+                       period: Period = None) -> DataFrame:
+    """Net sales per counting order that has lines (grouping and period as in kpi_total_sales)."""
+    t = included_order_totals(src, rules, period)
+    keys = list(by)
+    agg = _grouped(t, by).agg(F.sum("net_sales").cast(SUM_MONEY).alias("net_sales"), F.count(F.lit(1)).alias("n_orders"))
+    return agg.select(*keys, "net_sales", "n_orders", _ratio(F.col("net_sales"), F.col("n_orders")).alias("avg_ticket"))
 
 
 def approved_payment_ids(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -140,15 +167,24 @@ def kpi_average_session_duration(src: Sources) -> DataFrame:
 # --------------------------------------------------------------------- views
 
 def sales_by_province_channel(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Net sales, units and orders by shipping province name and channel code."""
+    """Net sales, units and orders by shipping province name and channel code.
+
+    Order totals are first reduced to one row per (shipping address, channel),
+    so the join with the address table carries one row per address used
+    rather than one per order; provinces and channels are small lookups.
+    """
     t = included_order_totals(src, rules)
-    t = lookup_attributes(t, src["address"], "shipping_address_id", "address_id", {"province_id": "__province_id"})
+    per_address = t.groupBy("shipping_address_id", "channel_id").agg(
+        F.sum("net_sales").alias("net_sales"), F.sum("units").alias("units"), F.count(F.lit(1)).alias("n_orders")
+    )
+    t = lookup_attributes(per_address, src["address"], "shipping_address_id", "address_id",
+                          {"province_id": "__province_id"})
     t = lookup_attributes(t, src["province"], "__province_id", "province_id", {"name": "province"})
     t = lookup_attributes(t, src["sales_channel"], "channel_id", "channel_id", {"code": "channel_code"})
     return t.groupBy("province", "channel_code").agg(
         F.sum("net_sales").cast(SUM_MONEY).alias("net_sales"),
         F.sum("units").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("n_orders").cast("bigint").alias("n_orders"),
     )
 
 
@@ -205,15 +241,24 @@ def ticket_and_volume_trend(src: Sources, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def shipping_by_zone(src: Sources) -> DataFrame:
-    """Shipments, mean lead time and total cost by region and province, with subtotals and a total."""
+    """Shipments, mean lead time and total cost by region and province, with subtotals and a total.
+
+    Shipments meet their orders on ``order_id``, are then reduced to one row
+    per shipping address (counts and sums, so the mean can be rebuilt), and
+    only those rows are joined to addresses and provinces before the rollup.
+    """
     s = src["shipment"].select("order_id", "cost", lead_time_days("shipped_at", "delivered_at").alias("lead"))
     s = lookup_attributes(s, src["sales_order"], "order_id", "order_id", {"shipping_address_id": "__addr"})
-    s = lookup_attributes(s, src["address"], "__addr", "address_id", {"province_id": "__province_id"})
+    per_address = s.groupBy("__addr").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lead").alias("lead_sum"), F.count("lead").alias("lead_n"),
+        F.sum("cost").alias("cost"),
+    )
+    s = lookup_attributes(per_address, src["address"], "__addr", "address_id", {"province_id": "__province_id"})
     s = lookup_attributes(s, src["province"], "__province_id", "province_id", {"name": "province", "region": "region"})
     g = s.rollup("region", "province").agg(
         F.grouping_id().alias("__gid"),
-        F.count(F.lit(1)).alias("n_shipments"),
-        F.avg("lead").alias("avg_lead_time_days"),
+        F.sum("n").cast("bigint").alias("n_shipments"),
+        (F.sum("lead_sum") / F.sum("lead_n")).alias("avg_lead_time_days"),
         F.sum("cost").cast(SUM_MONEY).alias("total_cost"),
     )
     level = F.when(F.col("__gid") == 0, "province").when(F.col("__gid") == 1, "region").otherwise("total")

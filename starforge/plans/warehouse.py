@@ -72,6 +72,18 @@ def read_star(spark: SparkSession, run: str, names=OUTPUT_TABLES) -> dict[str, D
     return {n: read_table(spark, run, n) for n in names}
 
 
+def read_fact_period(spark: SparkSession, run: str, name: str, first_date_sk: int, last_date_sk: int) -> DataFrame:
+    """Rows of a stored fact whose date key lies in ``[first_date_sk, last_date_sk]``.
+
+    The filter names the month partition column as well as the date key, so
+    only the months of the period are listed and read.
+    """
+    key = F.col(FACT_DATE_KEYS[name])
+    months = F.col(PARTITION_COLUMN).between(first_date_sk // 100, last_date_sk // 100)
+    df = spark.read.parquet(f"{run}/{name}").where(months & key.between(first_date_sk, last_date_sk))
+    return df.drop(PARTITION_COLUMN)
+
+
 def write_fact(df: DataFrame, path: str, date_key: str) -> None:
     """Store a fact partitioned by month of its date key.
 
