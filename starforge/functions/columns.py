@@ -80,3 +80,8 @@ def is_included_sale(status: Column | str = "status", rules: Rules = DEFAULT_RUL
 def is_approved_payment(status: Column | str = "status", rules: Rules = DEFAULT_RULES) -> Column:
     """Payment approved: trimmed, upper-cased status in the approved spellings."""
     return F.coalesce(F.upper(F.trim(_col(status))).isin(*rules.approved_statuses), F.lit(False))
+
+
+def filter_code_ignore_case(df: DataFrame, col: str, code: str) -> DataFrame:
+    """Rows whose code, upper-cased without trimming, equals ``code`` upper-cased."""
+    return df.where(F.upper(F.col(col)) == F.lit(code.upper()))

@@ -84,3 +84,8 @@ def lead_time_days(start_text: Column | str, end_text: Column | str) -> Column:
     """Elapsed fractional days between two UTC instants; negative allowed, NULL if either is missing."""
     micros = F.timestamp_diff("MICROSECOND", utc_timestamp(start_text), utc_timestamp(end_text))
     return micros.cast("double") / F.lit(86400e6)
+
+
+def drop_invalid_dates(df, col: str):
+    """Rows whose text timestamp column is a valid ISO 8601 date-time (missing and malformed ones dropped)."""
+    return df.where(local_timestamp(col).isNotNull())

@@ -103,3 +103,13 @@ def test_rescale_score_rounds_half_up(spark):
 def test_blank_to_null(spark):
     got = [r[0] for r in _one_col(spark, ["", "  ", "ARS", None]).select(cleaning.blank_to_null("s")).collect()]
     assert got == [None, None, "ARS", None]
+
+
+def test_row_filters(spark):
+    df = spark.createDataFrame([("online", "2024-01-01 00:00:00"), ("ONLINE ", "junk"), ("Online", None)],
+                               "code string, t string")
+    assert columns.filter_code_ignore_case(df, "code", "ONLINE").count() == 2
+    assert timestamps.drop_invalid_dates(df, "t").count() == 1
+    assert columns.row_sum(["a", "b"]) is not None
+    sums = spark.createDataFrame([(1, None), (None, None), (2, 3)], "a int, b int").select(columns.row_sum(["a", "b"]))
+    assert [r[0] for r in sums.collect()] == [1, 0, 5]
