@@ -1,82 +1,30 @@
 """Daily web activity maintained from a stream of session rows.
 
 Sessions arrive as rows that may be resent (exact repeats), updated (the same
-session id with a longer duration) or late by any amount.  Per session id a
-small state (its day, customer, best duration) lives in the streaming state
-store; for each micro-batch the stateful step emits only *changes*: a new
-session (+1 on its day, with its customer and duration) or a longer duration
-(the increase).  Changes are written under their batch id, so a replayed batch
-replaces its own output instead of adding to it, and the day totals are then
-recomputed for the months the batch touched, reading only those months' changes
-(both tables are partitioned by month).
-
-The query checkpoint (offsets and state) lives in the shared checkpoint
-folder, so a stopped query resumes where it left off without losing or double
-counting rows.
+session id with a longer duration) or late by any amount.  Each micro-batch
+appends its rows, cut to the columns the totals need, to a session log
+partitioned by month of the session's day, under a folder named by the batch
+id: a replayed batch rewrites its own folder instead of adding to the log.
+The day totals of every month the batch touched are then recomputed from that
+month's log alone: rows are reduced to one per session (largest duration),
+so a resent or updated row can never count twice, and a late session simply
+lands in its own month.  Both steps are JVM-side aggregates; no state store or
+Python function is involved.
+
+The query checkpoint (source offsets) lives under the output folder, so a
+stopped query resumes with the next unprocessed files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starforge.functions.timestamps import date_key
 from starforge.sources.schemas import source_schema
 
-CHANGE_SCHEMA = (
-    "session_id bigint, date_sk int, customer_id bigint, new_session int, duration_delta bigint, "
-    "new_duration int"
-)
-STATE_SCHEMA = "date_sk int, has_day boolean, customer_id bigint, has_customer boolean, duration bigint, has_duration boolean"
-
-
-def make_session_changes():
-    """The per-session state function, built as a closure so workers need not import this package."""
-
-    def session_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold the new rows of one session into its state and emit what changed.
-
-        A session's day is that of its first row; its duration is the largest
-        non-null duration seen; a repeat that changes nothing emits nothing.
-        """
-        rows = pd.concat(list(batches), ignore_index=True)
-        durations = rows["duration_seconds"].dropna()
-        best_new = int(durations.max()) if len(durations) else None
-        customers = rows["customer_id"].dropna()
-        if state.exists:
-            day, has_day, customer, has_customer, duration, has_duration = state.get
-            new_session = 0
-        else:
-            first = rows.iloc[0]
-            day, has_day = (int(first["date_sk"]), True) if pd.notna(first["date_sk"]) else (0, False)
-            customer, has_customer = (int(customers.iloc[0]), True) if len(customers) else (0, False)
-            duration, has_duration = 0, False
-            new_session = 1
-        delta, new_duration = 0, 0
-        if best_new is not None and (not has_duration or best_new > duration):
-            delta = best_new - (duration if has_duration else 0)
-            new_duration = 0 if has_duration else 1
-            duration, has_duration = best_new, True
-        if not has_customer and len(customers):
-            customer, has_customer = int(customers.iloc[0]), True
-        state.update((day, has_day, customer, has_customer, duration, has_duration))
-        if new_session or delta or new_duration:
-            yield pd.DataFrame({
-                "session_id": [key[0]],
-                "date_sk": [day if has_day else None],
-                "customer_id": [customer if has_customer else None],
-                "new_session": [new_session],
-                "duration_delta": [delta],
-                "new_duration": [new_duration],
-            }).astype({"date_sk": "Int32", "customer_id": "Int64", "new_session": "int32",
-                       "duration_delta": "int64", "new_duration": "int32"})
-
-
-    return session_changes
+MONTH = "month"
+DAILY_SCHEMA = "date_sk int, n_sessions bigint, n_users bigint, total_duration_seconds bigint"
 
 
 def session_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,21 +35,30 @@ def session_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def changes_of(sessions: DataFrame) -> DataFrame:
-    """Per-session change rows of a session stream, from the stateful step."""
-    rows = sessions.select("session_id", date_key("started_at").alias("date_sk"), "customer_id", "duration_seconds")
-    return rows.groupBy("session_id").applyInPandasWithState(
-        make_session_changes(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def log_rows(sessions: DataFrame) -> DataFrame:
+    """Session rows as logged: id, day as written, customer, duration and the month partition (-1 if no day)."""
+    d = date_key("started_at")
+    return sessions.select(
+        "session_id", d.alias("date_sk"), "customer_id", "duration_seconds",
+        F.coalesce((d / 100).cast("int"), F.lit(-1)).alias(MONTH),
     )
 
 
-def daily_from_changes(changes: DataFrame) -> DataFrame:
-    """Day totals from change rows: sessions, distinct identified users, total duration."""
-    firsts = F.col("new_session") == 1
-    return changes.groupBy("date_sk").agg(
-        F.sum("new_session").cast("bigint").alias("n_sessions"),
-        F.count_distinct(F.when(firsts, F.col("customer_id"))).alias("n_users"),
-        F.when(F.sum("new_duration") > 0, F.sum("duration_delta")).cast("bigint").alias("total_duration_seconds"),
+def sessions_of(log: DataFrame) -> DataFrame:
+    """One row per session id: its day, its customer and its largest duration (NULL if none reported)."""
+    return log.groupBy("session_id").agg(
+        F.min("date_sk").alias("date_sk"),
+        F.max("customer_id").alias("customer_id"),
+        F.max("duration_seconds").alias("duration_seconds"),
+    )
+
+
+def daily_totals(sessions: DataFrame) -> DataFrame:
+    """Day totals: sessions, distinct identified users, summed durations (NULL when none reported)."""
+    return sessions.groupBy("date_sk").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count_distinct("customer_id").alias("n_users"),
+        F.sum("duration_seconds").cast("bigint").alias("total_duration_seconds"),
     )
 
 
@@ -113,29 +70,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def run_online_activity(spark: SparkSession, folder: str, root: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None):
-    """Start (or resume) the stream; changes go to ``root/changes``, day totals to ``root/daily``.
+    """Start (or resume) the stream; the session log goes to ``root/log``, day totals to ``root/daily``.
 
     Returns the started query.  With ``available_now`` it processes what is
     there and stops.
     """
-    changes_path, daily_path = f"{root}/changes", f"{root}/daily"
+    log_path, daily_path = f"{root}/log", f"{root}/daily"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch rewrites its own folder, so nothing is counted twice
-        batch_path = f"{changes_path}/batch_id={batch_id}"
-        month = F.coalesce((F.col("date_sk") / 100).cast("int"), F.lit(-1))
-        staged = batch.withColumn("month", month).repartition("month")
-        staged.write.mode("overwrite").partitionBy("month").parquet(batch_path)
+        batch_path = f"{log_path}/batch_id={batch_id}"
+        batch.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(batch_path)
         # months touched by the batch: bounded by the calendar, so a short list
-        months = [r[0] for r in spark.read.parquet(batch_path).select("month").distinct().collect()]
+        months = [r[0] for r in spark.read.parquet(batch_path).select(MONTH).distinct().collect()]
         if not months:
             return
-        history = spark.read.option("basePath", changes_path).parquet(changes_path).where(F.col("month").isin(months))
-        daily = daily_from_changes(history).withColumn("month", month)
-        (daily.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(daily_path))
-
-    writer = (changes_of(session_stream(spark, folder, max_files_per_trigger)).writeStream
+        history = spark.read.option("basePath", log_path).parquet(log_path).where(F.col(MONTH).isin(months))
+        daily = daily_totals(sessions_of(history)).withColumn(
+            MONTH, F.coalesce((F.col("date_sk") / 100).cast("int"), F.lit(-1))
+        )
+        (daily.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(daily_path))
+
+    writer = (log_rows(session_stream(spark, folder, max_files_per_trigger)).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -145,5 +101,5 @@ def read_online_activity(spark: SparkSession, root: str) -> DataFrame:
     """The day totals table as it stands."""
     path = f"{root}/daily"
     if not _exists(spark, path):
-        return spark.createDataFrame([], "date_sk int, n_sessions bigint, n_users bigint, total_duration_seconds bigint")
+        return spark.createDataFrame([], DAILY_SCHEMA)
     return spark.read.parquet(path).select("date_sk", "n_sessions", "n_users", "total_duration_seconds")
