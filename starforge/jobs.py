@@ -532,3 +532,10 @@ def nps_latest_answer(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "nps_id bigint, responded_at timestamp_ntz, channel_id bigint, "
                                          "customer_id bigint, score int")
     return table.select(*answers.ANSWER_COLUMNS)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of first purchase and how many customers stay active in later months."""
+    from starforge.plans import analytics
+
+    return analytics.customer_cohort_retention(_src(spark, folder, "sales_order"))

@@ -139,3 +139,34 @@ def session_order_conversion(src: Sources, rules: Rules = DEFAULT_RULES) -> Data
     j = visits.join(buys, ["date_sk", "customer_id"], "left")
     g = j.groupBy("date_sk").agg(F.count(F.lit(1)).alias("visitors"), F.count("__bought").alias("buyers"))
     return g.select("date_sk", "visitors", "buyers", _ratio(F.col("buyers"), F.col("visitors")).alias("conversion"))
+
+
+def customer_cohort_retention(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Active customers per first-purchase month (cohort) and months since that first purchase.
+
+    Over orders counting as sales with a customer and a valid order date.  A
+    customer's cohort is the month of its first such order; ``months_since``
+    is 0 for that month, 1 for the next, and so on.  ``cohort_size`` repeats
+    the cohort's customer count and ``retention`` is the share still active.
+    Orders are reduced to distinct (customer, month) pairs before anything
+    else, so a busy customer is one row per month.
+    """
+    o = included_orders(src, rules).where(F.col("customer_id").isNotNull())
+    active = o.select("customer_id", month_key("order_date").alias("month_key")).where(
+        F.col("month_key").isNotNull()
+    ).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month_key").alias("cohort"))
+
+    def months(k):
+        return (k / 100).cast("int") * 12 + k % 100
+
+    j = active.join(first, "customer_id")
+    counts = j.groupBy("cohort", (months(F.col("month_key")) - months(F.col("cohort"))).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    sizes = counts.where(F.col("months_since") == 0).select("cohort", F.col("active_customers").alias("cohort_size"))
+    out = counts.join(sizes, "cohort")
+    return out.select(
+        F.col("cohort").alias("cohort_month"), F.col("months_since").cast("int"), "active_customers", "cohort_size",
+        _ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
+    )
