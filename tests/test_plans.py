@@ -148,3 +148,12 @@ def test_build_is_repeatable(spark, tmp_path):
 def test_missing_source_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.extract_sources(spark, str(tmp_path))
+
+
+def test_quarantine_holds_every_failing_row(spark, sf001):
+    src = read_sources(spark, sf001, quality.VALIDATION_DUPLICATE_TABLES)
+    report = quality.validate_sources(src)
+    expected = sum(r["observed"] for r in report.collect() if r["check"] in ("bad_timestamp", "score_range"))
+    bad = quality.quarantine_rows(src)
+    assert bad.count() == expected
+    assert set(r[0] for r in bad.select("check").distinct().collect()) <= {"bad_timestamp", "score_range"}
