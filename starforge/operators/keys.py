@@ -29,6 +29,9 @@ _TIE = "__sk_tie"
 
 # Estimated plan size under which one task numbers all rows.
 SINGLE_TASK_BYTES = 16 * 1024 * 1024
+# Target estimated input per range partition on the distributed path.
+PARTITION_BYTES = 128 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 16384
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -85,12 +88,16 @@ def surrogate_key(
     spark = df.sparkSession
     cols = df.columns
     order = _order_columns(order_by)
-    if num_partitions is None and estimated_size_bytes(df) <= single_task_bytes:
+    size = estimated_size_bytes(df) if num_partitions is None else 0
+    if num_partitions is None and size <= single_task_bytes:
         # proven small: one ordered window in one task
         sk = (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("long")
         return df.select(sk.alias(sk_name), *[F.col(c) for c in cols])
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # about one range partition per PARTITION_BYTES of estimated input, at least the shuffle setting
+    # (capped: join estimates multiply their inputs' sizes and can be far too large)
+    wanted = min(-(-size // PARTITION_BYTES), MAX_RANGE_PARTITIONS)
+    n = int(num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted))
     ranged = (
         df.withColumn(_TIE, F.rand(seed=17))
         .repartitionByRange(max(n, 1), *order, F.col(_TIE))
