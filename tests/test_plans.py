@@ -157,3 +157,13 @@ def test_quarantine_holds_every_failing_row(spark, sf001):
     bad = quality.quarantine_rows(src)
     assert bad.count() == expected
     assert set(r[0] for r in bad.select("check").distinct().collect()) <= {"bad_timestamp", "score_range"}
+
+
+def test_expected_columns_reports_missing_and_unexpected(spark):
+    channel = spark.createDataFrame([(1, "ONLINE", "x")], "channel_id bigint, code string, extra string")
+    items = spark.createDataFrame([(1, 1, 1, 1, None, None, None)],
+                                  "order_item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                                  "unit_price decimal(18,2), discount_amount decimal(18,2), line_total decimal(18,2)")
+    got = {(r["table"], r["column"], r["problem"])
+           for r in quality.dq_expected_columns(spark, {"sales_channel": channel, "sales_order_item": items}).collect()}
+    assert got == {("sales_channel", "name", "missing"), ("sales_channel", "extra", "unexpected")}
