@@ -167,3 +167,11 @@ def test_expected_columns_reports_missing_and_unexpected(spark):
     got = {(r["table"], r["column"], r["problem"])
            for r in quality.dq_expected_columns(spark, {"sales_channel": channel, "sales_order_item": items}).collect()}
     assert got == {("sales_channel", "name", "missing"), ("sales_channel", "extra", "unexpected")}
+
+
+def test_dim_store_against_brute_force(spark, sf001):
+    stores = {r["store_id_src"]: r for r in jobs.dim_store(spark, sf001).collect()}
+    orders = read_sources(spark, sf001, ["sales_order"])["sales_order"].where("store_id IS NOT NULL")
+    counts = {r[0]: r[1] for r in orders.groupBy("store_id").count().collect()}
+    assert {k: v["n_orders"] for k, v in stores.items()} == counts
+    assert all(v["first_date_sk"] is None or v["first_date_sk"] <= v["last_date_sk"] for v in stores.values())
