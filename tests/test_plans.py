@@ -175,3 +175,18 @@ def test_dim_store_against_brute_force(spark, sf001):
     counts = {r[0]: r[1] for r in orders.groupBy("store_id").count().collect()}
     assert {k: v["n_orders"] for k, v in stores.items()} == counts
     assert all(v["first_date_sk"] is None or v["first_date_sk"] <= v["last_date_sk"] for v in stores.values())
+
+
+def test_fact_dates_lie_in_calendar_and_row_counts_hold(spark, sf001):
+    cal = jobs.dim_calendar(spark, sf001).select("date_sk")
+    src = read_sources(spark, sf001)
+    for name, key in (("fact_payment", "date_sk"), ("fact_shipment", "shipped_date_sk"),
+                      ("fact_shipment", "delivered_date_sk"), ("fact_web_session", "date_sk"),
+                      ("fact_nps_response", "date_sk"), ("fact_sales_order_item", "date_sk")):
+        fact = getattr(jobs, name)(spark, sf001)
+        outside = fact.where(F.col(key).isNotNull()).join(cal, fact[key] == cal["date_sk"], "left_anti")
+        assert outside.count() == 0, name
+    for fact, source in (("fact_payment", "payment"), ("fact_shipment", "shipment"),
+                         ("fact_web_session", "web_session"), ("fact_nps_response", "nps_response"),
+                         ("fact_sales_order_item", "sales_order_item")):
+        assert getattr(jobs, fact)(spark, sf001).count() == src[source].count(), fact
