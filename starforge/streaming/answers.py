@@ -8,14 +8,20 @@ choice is a ``max_by`` aggregate, so it is partial-aggregated before the
 shuffle and does not depend on arrival order: merging the same input again,
 or in another order, gives the same table.
 
-Each merge writes a new version folder and then replaces the ``CURRENT``
-pointer file, so readers see either the old or the new table.  Responses can
-come from a batch DataFrame or from a stream (``foreachBatch``); a replayed
-micro-batch merges rows that are already in, which changes nothing.
+The table is stored in buckets of consecutive ids (``nps_id`` divided by
+``bucket_width``).  A merge rewrites only the buckets its input touches: new
+answers carry recent ids, so a batch usually touches the last few buckets.
+The touched buckets go to a new version folder, a manifest (one JSON line
+naming the folder of every bucket) is written under a fresh name, and the
+``CURRENT`` pointer file is then replaced, so readers see either the old or
+the new table, never a mix.  Responses can come from a batch DataFrame or
+from a stream (``foreachBatch``); a replayed micro-batch merges rows that are
+already in, which changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,20 +59,48 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy("nps_id").agg(best.alias("__a")).select("nps_id", "__a.*")
 
 
+BUCKET = "bucket"
+DEFAULT_BUCKET_WIDTH = 1 << 16
+
+
+def _manifest(spark: SparkSession, root: str) -> dict[str, str]:
+    pointer = read_text(spark, f"{root.rstrip('/')}/CURRENT")
+    if not pointer:
+        return {}
+    return json.loads(read_text(spark, pointer) or "{}")
+
+
 def current_answers(spark: SparkSession, root: str) -> DataFrame | None:
     """The published answer table under ``root``, or None before the first merge."""
-    version = read_text(spark, f"{root.rstrip('/')}/CURRENT")
-    return spark.read.parquet(version) if version else None
+    folders = list(_manifest(spark, root).values())
+    if not folders:
+        return None
+    return spark.read.parquet(*folders).select(*ANSWER_COLUMNS)
 
 
-def merge_answers(spark: SparkSession, responses: DataFrame, root: str) -> str:
+def merge_answers(spark: SparkSession, responses: DataFrame, root: str,
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> str:
     """Upsert raw survey rows into the answer table under ``root``; returns the new version folder."""
-    incoming = answers_from_responses(responses)
-    current = current_answers(spark, root)
-    combined = incoming if current is None else current.select(*ANSWER_COLUMNS).unionByName(incoming)
-    version = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
-    latest_answers(combined).write.mode("overwrite").parquet(version)
-    write_text_atomic(spark, f"{root.rstrip('/')}/CURRENT", version)
+    root = root.rstrip("/")
+    bucket = F.floor(F.col("nps_id") / F.lit(bucket_width)).cast("bigint")
+    incoming = answers_from_responses(responses).withColumn(BUCKET, bucket)
+    # the buckets a batch touches: one per id range it covers, a short list
+    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    manifest = _manifest(spark, root)
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    if not touched:
+        return version
+    kept = [manifest[str(b)] for b in touched if str(b) in manifest]
+    combined = incoming
+    if kept:
+        combined = spark.read.parquet(*kept).select(*ANSWER_COLUMNS).withColumn(BUCKET, bucket).unionByName(incoming)
+    latest = latest_answers(combined.drop(BUCKET)).withColumn(BUCKET, bucket)
+    latest.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(version)
+    for b in touched:
+        manifest[str(b)] = f"{version}/{BUCKET}={b}"
+    manifest_path = f"{root}/manifests/{uuid.uuid4().hex}.json"
+    write_text_atomic(spark, manifest_path, json.dumps(manifest, sort_keys=True))
+    write_text_atomic(spark, f"{root}/CURRENT", manifest_path)
     return version
 
 

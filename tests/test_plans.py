@@ -54,9 +54,9 @@ def test_latest_answer_is_order_independent(spark):
         (3, "2024-01-01 00:00:00", None, None, 4, None),
     ]
     root_a = tempfile.mkdtemp(prefix="answers-")
-    answers.merge_answers(spark, _responses(spark, rows[:3]), root_a)
-    answers.merge_answers(spark, _responses(spark, rows[3:]), root_a)
-    answers.merge_answers(spark, _responses(spark, rows[:2]), root_a)  # replay
+    answers.merge_answers(spark, _responses(spark, rows[:3]), root_a, bucket_width=2)
+    answers.merge_answers(spark, _responses(spark, rows[3:]), root_a, bucket_width=2)
+    answers.merge_answers(spark, _responses(spark, rows[:2]), root_a, bucket_width=2)  # replay
     root_b = tempfile.mkdtemp(prefix="answers-")
     answers.merge_answers(spark, _responses(spark, list(reversed(rows))), root_b)
     a = sorted(tuple(r) for r in answers.current_answers(spark, root_a).collect())
