@@ -13,7 +13,10 @@ of two runs, and a build stopped midway leaves only an unpublished run folder;
 running it again writes a fresh run with the same content.
 
 Dimensions are written first and read back, so facts take their surrogate
-keys from the stored dimensions.  Facts are stored partitioned by
+keys from the stored dimensions.  Tables that do not depend on each other are
+written as concurrent Spark jobs (``parallel_writes`` threads submitting to
+the one session), so a small table's single task does not leave the rest of
+the cluster idle while it runs; the scheduler shares the executors among them.  Facts are stored partitioned by
 ``month_key`` (``yyyyMM`` of their date key); queries that filter on a period
 should name ``month_key`` to prune partitions.
 """
@@ -21,7 +24,8 @@ should name ``month_key`` to prune partitions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +51,8 @@ FACT_DATE_KEYS = {
     "fact_nps_response": "date_sk",
 }
 PARTITION_COLUMN = "month_key"
+# Table writes of one stage submitted at the same time.
+PARALLEL_WRITES = 6
 
 
 # ------------------------------------------------------------------ helpers
@@ -98,28 +104,56 @@ def write_fact(df: DataFrame, path: str, date_key: str) -> None:
     io.write_table(staged, path, partition_by=(PARTITION_COLUMN,))
 
 
+def run_writes(writes: Mapping[str, Callable[[dict[str, Future]], None]], parallelism: int) -> None:
+    """Run table writes as concurrent Spark jobs and wait for all of them.
+
+    Each write gets the futures of the writes submitted before it, so one that
+    needs an earlier table can wait for it; writes are submitted in order, so
+    waiting only on earlier ones cannot deadlock.  After every write has
+    finished, the first failure (in submission order) is raised.
+    """
+    futures: dict[str, Future] = {}
+    with ThreadPoolExecutor(max_workers=max(parallelism, 1), thread_name_prefix="starforge-write") as pool:
+        for name, write in writes.items():
+            futures[name] = pool.submit(write, dict(futures))
+    for future in futures.values():
+        future.result()
+
+
 # ------------------------------------------------------------------ stages
 
-def build_dimensions(spark: SparkSession, src: Sources, run: str) -> DataFrame:
-    """Write the six buildable dimensions into ``run`` and return their row counts."""
-    province = None
-    for name in DIMENSION_TABLES:
-        if name == "dim_address":
-            df = dims.dim_address(src, province)
-        else:
-            df = dims.dimension_builders()[name](src)
-        io.write_table(df, f"{run}/{name}")
-        if name == "dim_province":
-            province = read_table(spark, run, name)
+def build_dimensions(spark: SparkSession, src: Sources, run: str,
+                     parallelism: int = PARALLEL_WRITES) -> DataFrame:
+    """Write the six buildable dimensions into ``run`` and return their row counts.
+
+    Addresses take the province key from the stored province dimension, so
+    that write waits for it; the other dimensions are written concurrently.
+    """
+    def plain(name: str) -> Callable[[dict[str, Future]], None]:
+        def write(_: dict[str, Future]) -> None:
+            io.write_table(dims.dimension_builders()[name](src), f"{run}/{name}")
+        return write
+
+    def address(earlier: dict[str, Future]) -> None:
+        earlier["dim_province"].result()
+        io.write_table(dims.dim_address(src, read_table(spark, run, "dim_province")), f"{run}/dim_address")
+
+    writes = {name: (address if name == "dim_address" else plain(name))
+              for name in sorted(DIMENSION_TABLES, key=lambda n: n == "dim_address")}
+    run_writes(writes, parallelism)
     return io.row_counts(read_star(spark, run, DIMENSION_TABLES))
 
 
-def build_facts(spark: SparkSession, src: Sources, run: str) -> DataFrame:
-    """Write the six facts into ``run`` from the sources and the dimensions stored there."""
+def build_facts(spark: SparkSession, src: Sources, run: str, parallelism: int = PARALLEL_WRITES) -> DataFrame:
+    """Write the six facts into ``run``, concurrently, from the sources and the dimensions stored there."""
     stored = read_star(spark, run, DIMENSION_TABLES)
-    for name in FACT_TABLES:
-        df = facts.fact_builders()[name](src, stored)
-        write_fact(df, f"{run}/{name}", FACT_DATE_KEYS[name])
+
+    def fact(name: str) -> Callable[[dict[str, Future]], None]:
+        def write(_: dict[str, Future]) -> None:
+            write_fact(facts.fact_builders()[name](src, stored), f"{run}/{name}", FACT_DATE_KEYS[name])
+        return write
+
+    run_writes({name: fact(name) for name in FACT_TABLES}, parallelism)
     return io.row_counts(read_star(spark, run, FACT_TABLES))
 
 
@@ -135,16 +169,17 @@ class BuildResult:
 
 
 def build_warehouse(spark: SparkSession, source_folder: str, root: str, strict: bool = False,
-                    fmt: str = "parquet") -> BuildResult:
+                    fmt: str = "parquet", parallelism: int = PARALLEL_WRITES) -> BuildResult:
     """Full refresh: read every source, write dimensions and facts to a new run, check, publish.
 
     Publishes (flips ``CURRENT``) only when every check passes; with
     ``strict`` a failed check raises after the report is complete.
+    ``parallelism`` is the number of table writes of a stage run at once.
     """
     src = io.read_sources(spark, source_folder, fmt=fmt)
     run = new_run_folder(root)
-    build_dimensions(spark, src, run)
-    build_facts(spark, src, run)
+    build_dimensions(spark, src, run, parallelism)
+    build_facts(spark, src, run, parallelism)
     star = read_star(spark, run)
     counts = io.row_counts(star)
     audit = io.row_counts(src, stage="read").unionByName(io.row_counts(star, stage="write"))
