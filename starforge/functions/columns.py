@@ -77,6 +77,15 @@ def is_included_sale(status: Column | str = "status", rules: Rules = DEFAULT_RUL
     return F.coalesce(_col(status).isin(*rules.included_statuses), F.lit(False))
 
 
+def filter_included_sales(df: DataFrame, status: str = "status", rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose status counts as sales.
+
+    A plain ``IN`` predicate (a NULL status drops out on its own), so the
+    Parquet scan receives it as a pushed filter and can skip row groups.
+    """
+    return df.where(F.col(status).isin(*rules.included_statuses))
+
+
 def is_approved_payment(status: Column | str = "status", rules: Rules = DEFAULT_RULES) -> Column:
     """Payment approved: trimmed, upper-cased status in the approved spellings."""
     return F.coalesce(F.upper(F.trim(_col(status))).isin(*rules.approved_statuses), F.lit(False))

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import (
+    filter_included_sales,
     gross_line_amount,
     is_approved_payment,
-    is_included_sale,
     net_line_amount,
     nps_class,
 )
@@ -60,7 +60,7 @@ def in_period(text: Column | str, period: Period) -> Column:
 
 def included_orders(src: Sources, rules: Rules = DEFAULT_RULES, period: Period = None) -> DataFrame:
     """Orders whose status counts as sales, optionally dated within a period."""
-    o = src["sales_order"].where(is_included_sale("status", rules))
+    o = filter_included_sales(src["sales_order"], "status", rules)
     return o if period is None else o.where(in_period("order_date", period))
 
 

@@ -30,6 +30,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "customer_id" in scan and "subtotal" not in scan and "currency_code" not in scan
 
 
+def test_sales_status_filter_reaches_the_scan(spark, sf0001):
+    plan = _plan(jobs.kpi_active_customers(spark, sf0001))
+    scan = [line for line in plan.splitlines() if "FileScan" in line and "sales_order.parquet" in line][0]
+    assert "In(status, [FULFILLED,PAID])" in scan
+
+
 def test_period_read_prunes_month_partitions(spark, sf0001, tmp_path):
     result = warehouse.build_warehouse(spark, sf0001, str(tmp_path / "wh"))
     df = warehouse.read_fact_period(spark, result.run, "fact_sales_order", 20240301, 20240331)
