@@ -11,19 +11,40 @@ so a resent or updated row can never count twice, and a late session simply
 lands in its own month.  Both steps are JVM-side aggregates; no state store or
 Python function is involved.
 
+Every ``compact_every``-th batch also compacts the months it touched: their
+log (the previous compacted base plus the batches logged since) is reduced to
+one row per session and written as a new version folder; a manifest naming,
+per month, that folder and the last batch id it covers is written under a
+fresh name and the ``CURRENT`` pointer is then replaced.  Later recomputes
+read the base plus only the batch folders after it, so the work of a batch
+stays bounded by the sessions of its months, not by how often they were
+resent.  The per-session reduction (earliest day, largest customer id,
+largest duration) is associative and idempotent, so reducing a base together
+with rows it already covers changes nothing: a batch replayed after a crash
+between compaction and commit is harmless.  Batch folders covered by a base
+and versions no longer named by the manifest stay on storage until an
+operator removes them.
+
 The query checkpoint (source offsets) lives under the output folder, so a
 stopped query resumes with the next unprocessed files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import date_key
+from starforge.sources.io import read_text, write_text_atomic
 from starforge.sources.schemas import source_schema
 
 MONTH = "month"
+BATCH = "batch_id"
+LOG_COLUMNS = ("session_id", "date_sk", "customer_id", "duration_seconds")
+DEFAULT_COMPACT_EVERY = 8
 DAILY_SCHEMA = "date_sk int, n_sessions bigint, n_users bigint, total_duration_seconds bigint"
 
 
@@ -35,12 +56,15 @@ def session_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
+def _month_of(day: Column) -> Column:
+    return F.coalesce((day / 100).cast("int"), F.lit(-1))
+
+
 def log_rows(sessions: DataFrame) -> DataFrame:
     """Session rows as logged: id, day as written, customer, duration and the month partition (-1 if no day)."""
     d = date_key("started_at")
     return sessions.select(
-        "session_id", d.alias("date_sk"), "customer_id", "duration_seconds",
-        F.coalesce((d / 100).cast("int"), F.lit(-1)).alias(MONTH),
+        "session_id", d.alias("date_sk"), "customer_id", "duration_seconds", _month_of(d).alias(MONTH),
     )
 
 
@@ -68,25 +92,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def compaction_manifest(spark: SparkSession, root: str) -> dict[str, dict]:
+    """Per month (as text): the folder of its compacted base and the last batch id the base covers."""
+    pointer = read_text(spark, f"{root.rstrip('/')}/compacted/CURRENT")
+    if not pointer:
+        return {}
+    return json.loads(read_text(spark, pointer) or "{}")
+
+
+def month_history(spark: SparkSession, root: str, months: list[int]) -> DataFrame:
+    """Logged rows of ``months``: each month's compacted base plus the batch folders logged after it."""
+    root = root.rstrip("/")
+    log_path = f"{root}/log"
+    manifest = {int(m): v for m, v in compaction_manifest(spark, root).items() if int(m) in months}
+    log = spark.read.option("basePath", log_path).parquet(log_path).where(F.col(MONTH).isin(months))
+    if not manifest:
+        return log.select(*LOG_COLUMNS, MONTH)
+    covered = F.create_map(*[x for m, v in sorted(manifest.items()) for x in (F.lit(m), F.lit(v["through"]))])
+    # references only partition columns, so it prunes the covered batch folders before any file is read
+    newer = log.where(F.col(BATCH) > F.coalesce(F.try_element_at(covered, F.col(MONTH)), F.lit(-1)))
+    base = spark.read.parquet(*[v["path"] for v in manifest.values()]).select(*LOG_COLUMNS)
+    return newer.select(*LOG_COLUMNS, MONTH).unionByName(base.withColumn(MONTH, _month_of(F.col("date_sk"))))
+
+
+def compact_months(spark: SparkSession, root: str, months: list[int], through: int) -> None:
+    """Reduce the log of ``months`` to one row per session as a new base covering batches up to ``through``."""
+    root = root.rstrip("/")
+    version = f"{root}/compacted/versions/{uuid.uuid4().hex}"
+    sessions = sessions_of(month_history(spark, root, months)).withColumn(MONTH, _month_of(F.col("date_sk")))
+    sessions.repartition(MONTH).write.partitionBy(MONTH).parquet(version)
+    manifest = compaction_manifest(spark, root)
+    for m in months:
+        manifest[str(m)] = {"path": f"{version}/{MONTH}={m}", "through": through}
+    manifest_path = f"{root}/compacted/manifests/{uuid.uuid4().hex}.json"
+    write_text_atomic(spark, manifest_path, json.dumps(manifest, sort_keys=True))
+    write_text_atomic(spark, f"{root}/compacted/CURRENT", manifest_path)
+
+
 def run_online_activity(spark: SparkSession, folder: str, root: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, compact_every: int = DEFAULT_COMPACT_EVERY):
     """Start (or resume) the stream; the session log goes to ``root/log``, day totals to ``root/daily``.
 
     Returns the started query.  With ``available_now`` it processes what is
-    there and stops.
+    there and stops.  Every ``compact_every``-th batch compacts the months it
+    touched.
     """
+    root = root.rstrip("/")
     log_path, daily_path = f"{root}/log", f"{root}/daily"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{log_path}/batch_id={batch_id}"
+        batch_path = f"{log_path}/{BATCH}={batch_id}"
         batch.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(batch_path)
         # months touched by the batch: bounded by the calendar, so a short list
         months = [r[0] for r in spark.read.parquet(batch_path).select(MONTH).distinct().collect()]
         if not months:
             return
-        history = spark.read.option("basePath", log_path).parquet(log_path).where(F.col(MONTH).isin(months))
-        daily = daily_totals(sessions_of(history)).withColumn(
-            MONTH, F.coalesce((F.col("date_sk") / 100).cast("int"), F.lit(-1))
+        if (batch_id + 1) % compact_every == 0:
+            compact_months(spark, root, months, batch_id)
+        daily = daily_totals(sessions_of(month_history(spark, root, months))).withColumn(
+            MONTH, _month_of(F.col("date_sk"))
         )
         (daily.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(daily_path))

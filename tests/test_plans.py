@@ -68,7 +68,8 @@ def test_latest_answer_is_order_independent(spark):
     assert got[3][4] == 4
 
 
-def test_online_activity_stream_matches_batch(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_online_activity_stream_matches_batch(spark, tmp_path, compact_every):
     # sessions with resends, a longer-duration update, a late arrival and an invalid date
     src = tmp_path / "src"
     src.mkdir()
@@ -82,10 +83,29 @@ def test_online_activity_stream_matches_batch(spark, tmp_path):
         spark.createDataFrame(rows, schema).toPandas().astype(
             {"customer_id": "Int64", "duration_seconds": "Int32"}
         ).to_parquet(src / f"web_session_{i}.parquet")
-        q = activity.run_online_activity(spark, str(src), root)
+        q = activity.run_online_activity(spark, str(src), root, compact_every=compact_every)
         q.awaitTermination()
     got = {r["date_sk"]: tuple(r)[1:] for r in activity.read_online_activity(spark, root).collect()}
     assert got == {20240101: (2, 1, 29), 20240102: (1, 1, 5), 20231231: (1, 1, 1), None: (1, 1, 3)}
+    if compact_every == 1:
+        # each month's base already holds one row per session, and no covered batch is read again
+        history = activity.month_history(spark, root, [202401])
+        assert sorted(r[0] for r in history.select("session_id").collect()) == [1, 2, 3]
+
+
+def test_session_log_replay_after_compaction(spark, tmp_path):
+    # a batch logged and compacted again (as after a crash before its commit) changes no total
+    root = str(tmp_path / "out")
+    schema = "session_id bigint, started_at string, customer_id bigint, source string, device string, duration_seconds int"
+    rows = spark.createDataFrame([(1, "2024-03-01 10:00:00", 7, "web", "mobile", 10),
+                                  (1, "2024-03-01 10:00:00", 7, "web", "mobile", 12),
+                                  (2, "2024-03-02 10:00:00", None, "web", "mobile", 3)], schema)
+    logged = activity.log_rows(rows)
+    for batch_id in (0, 0, 1):
+        logged.write.mode("overwrite").partitionBy("month").parquet(f"{root}/log/batch_id={batch_id}")
+        activity.compact_months(spark, root, [202403], batch_id)
+    totals = activity.daily_totals(activity.sessions_of(activity.month_history(spark, root, [202403])))
+    assert sorted(tuple(r) for r in totals.collect()) == [(20240301, 1, 1, 12), (20240302, 1, 0, 3)]
 
 
 def test_active_customers_approx_within_bounds(spark):
