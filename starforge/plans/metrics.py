@@ -315,12 +315,13 @@ def kpi_scorecard(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
             cols.append(measures[m].alias(m) if m in measures else F.lit(None).alias(m))
         return df.select(*cols)
 
-    totals = included_order_totals(src, rules).withColumn("month_key", month_key("order_date"))
-    sales = totals.groupBy("month_key").agg(
-        F.sum("net_sales").cast(SUM_MONEY).alias("net"), F.count(F.lit(1)).alias("n")
-    )
-    active = included_orders(src, rules).groupBy(month_key("order_date").alias("month_key")).agg(
-        F.count_distinct("customer_id").alias("active")
+    # one scan of the orders serves both: sales and tickets count orders that have lines,
+    # active customers count every included order
+    orders = included_orders(src, rules).select("order_id", "customer_id", month_key("order_date").alias("month_key"))
+    with_lines = orders.join(order_line_totals(src["sales_order_item"]), "order_id", "left")
+    sales = with_lines.groupBy("month_key").agg(
+        F.sum("net_sales").cast(SUM_MONEY).alias("net"), F.count("n_lines").alias("n"),
+        F.count_distinct("customer_id").alias("active"),
     )
     pays = approved_payment_ids(src, rules).groupBy(month_key("paid_at").alias("month_key")).agg(
         F.count(F.lit(1)).alias("approved")
@@ -332,8 +333,8 @@ def kpi_scorecard(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.avg(F.col("duration_seconds").cast("double")).alias("dur")
     )
     stacked = (
-        part(sales, net_sales=F.col("net"), avg_ticket=_ratio(F.col("net"), F.col("n")))
-        .unionByName(part(active, active_customers=F.col("active")))
+        part(sales, net_sales=F.col("net"), avg_ticket=_ratio(F.col("net"), F.col("n")),
+             active_customers=F.col("active"))
         .unionByName(part(pays, approved_payments=F.col("approved")))
         .unionByName(part(ships, shipping_cost=F.col("cost")))
         .unionByName(part(nps, nps=F.lit(100.0) * _ratio(F.col("promoters") - F.col("detractors"), F.col("n_responses"))))
