@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.cleaning import domain_form
 from starforge.functions.columns import net_line_amount
 from starforge.functions.timestamps import date_key, lead_time_days, local_timestamp, month_key
 from starforge.operators.lookups import lookup_attributes
 from starforge.plans import dimensions as dims
-from starforge.plans.cleaning import category_hierarchy, domain_mapping
+from starforge.plans.cleaning import category_hierarchy
 from starforge.plans.extensions import order_payment_balance
 from starforge.plans.metrics import SUM_MONEY, _ratio, included_orders, order_line_totals
 from starforge.rules import DEFAULT_RULES, Rules
@@ -86,16 +87,33 @@ def unpaid_sales_orders(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def carrier_performance(src: Sources) -> DataFrame:
-    """Shipments, deliveries and lead times per canonical carrier spelling."""
-    s = src["shipment"]
-    mapping = domain_mapping(s, "carrier").select(F.col("raw_value").alias("__raw"), F.col("canonical"))
-    s = s.select("carrier", F.col("delivered_at"), lead_time_days("shipped_at", "delivered_at").alias("lead"))
-    j = s.join(mapping, s["carrier"] == mapping["__raw"], "left")
-    return j.groupBy(F.col("canonical").alias("carrier")).agg(
-        F.count(F.lit(1)).alias("n_shipments"),
+    """Shipments, deliveries and lead times per canonical carrier spelling.
+
+    Shipments are first reduced to one row per raw carrier spelling (counts
+    and sums, partial-aggregated before the shuffle).  The canonical spelling
+    of each variant is the most frequent raw value of its ``domain_form``,
+    ties to the smallest, found by a window over those few rows, which are
+    then summed per canonical spelling: the table is read once and never
+    joined back.
+    """
+    lead = lead_time_days("shipped_at", "delivered_at")
+    per_raw = src["shipment"].groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count(local_timestamp("delivered_at")).alias("n_delivered"),
-        F.avg("lead").alias("avg_lead_time_days"),
-        F.count_if(F.col("lead") < 0).alias("n_negative"),
+        F.sum(lead).alias("lead_sum"),
+        F.count(lead).alias("lead_n"),
+        F.count_if(lead < 0).alias("n_negative"),
+    )
+    # a NULL carrier stays in a window of its own, so it never becomes a canonical spelling
+    w = Window.partitionBy(domain_form("carrier"), F.col("carrier").isNull()).orderBy(
+        F.col("n").desc(), F.col("carrier").asc()
+    )
+    canonical = per_raw.withColumn("canonical", F.first("carrier").over(w))
+    return canonical.groupBy(F.col("canonical").alias("carrier")).agg(
+        F.sum("n").cast("bigint").alias("n_shipments"),
+        F.sum("n_delivered").cast("bigint").alias("n_delivered"),
+        _ratio(F.sum("lead_sum"), F.sum("lead_n")).alias("avg_lead_time_days"),
+        F.sum("n_negative").cast("bigint").alias("n_negative"),
     )
 
 
@@ -155,17 +173,18 @@ def customer_cohort_retention(src: Sources, rules: Rules = DEFAULT_RULES) -> Dat
     active = o.select("customer_id", month_key("order_date").alias("month_key")).where(
         F.col("month_key").isNotNull()
     ).distinct()
-    first = active.groupBy("customer_id").agg(F.min("month_key").alias("cohort"))
+    # at most one row per customer and month, so the per-customer window stays small for any customer
+    first = active.withColumn("cohort", F.min("month_key").over(Window.partitionBy("customer_id")))
 
     def months(k):
         return (k / 100).cast("int") * 12 + k % 100
 
-    j = active.join(first, "customer_id")
-    counts = j.groupBy("cohort", (months(F.col("month_key")) - months(F.col("cohort"))).alias("months_since")).agg(
+    counts = first.groupBy("cohort", (months(F.col("month_key")) - months(F.col("cohort"))).alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    sizes = counts.where(F.col("months_since") == 0).select("cohort", F.col("active_customers").alias("cohort_size"))
-    out = counts.join(sizes, "cohort")
+    # one row per cohort and month since: the window over a cohort is bounded by the calendar
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    out = counts.withColumn("cohort_size", size)
     return out.select(
         F.col("cohort").alias("cohort_month"), F.col("months_since").cast("int"), "active_customers", "cohort_size",
         _ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
