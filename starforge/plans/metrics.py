@@ -205,12 +205,14 @@ def monthly_product_ranking(src: Sources, rules: Rules = DEFAULT_RULES) -> DataF
     return ranked.select("month_key", "product_id", "sku", "net_sales", F.col("rank").cast("int"))
 
 
+def _month_start(k: Column) -> Column:
+    """First day of the month of a ``month_key`` (yyyyMM)."""
+    return F.make_date((k / 100).cast("int"), (k % 100).cast("int"), F.lit(1))
+
+
 def month_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
     """One ``month_key`` (yyyyMM) per month from ``lo`` to ``hi`` month keys, both included."""
-    def to_date(k: Column) -> Column:
-        return F.make_date((k / 100).cast("int"), (k % 100).cast("int"), F.lit(1))
-
-    months = F.sequence(to_date(F.col(lo)), to_date(F.col(hi)), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(_month_start(F.col(lo)), _month_start(F.col(hi)), F.expr("INTERVAL 1 MONTH"))
     return bounds.where(F.col(lo).isNotNull()).select(F.explode(months).alias("m")).select(
         (F.year("m") * 100 + F.month("m")).cast("int").alias("month_key")
     )
@@ -224,15 +226,22 @@ def ticket_and_volume_trend(src: Sources, rules: Rules = DEFAULT_RULES) -> DataF
         F.sum("units").cast("bigint").alias("units"),
         F.sum("net_sales").cast(SUM_MONEY).alias("net_sales"),
     )
-    spine = month_spine(monthly.agg(F.min("month_key").alias("lo"), F.max("month_key").alias("hi")))
-    full = spine.join(monthly, "month_key", "left").select(
-        "month_key",
-        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("net_sales", F.lit(0)).cast(SUM_MONEY).alias("net_sales"),
-    )
-    # one row per month: a single ordered window over a few hundred rows at most
+    # one row per month, so both ordered windows run over a few hundred rows at most.  Each month
+    # expands to itself and the empty months before the next month present, which fills the gaps
+    # between the first and last month without evaluating the aggregate a second time.
     w = Window.orderBy("month_key")
+    step = F.expr("INTERVAL 1 MONTH")
+    own = _month_start(F.col("month_key"))
+    until = F.coalesce(F.add_months(_month_start(F.lead("month_key").over(w)), -1), own)
+    expanded = monthly.withColumn("__until", until).select(
+        "*", F.explode(F.sequence(own, F.col("__until"), step)).alias("__m")
+    )
+    is_own = (F.year("__m") * 100 + F.month("__m")) == F.col("month_key")
+    full = expanded.select(
+        (F.year("__m") * 100 + F.month("__m")).cast("int").alias("month_key"),
+        *[F.when(is_own, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast(t).alias(c)
+          for c, t in (("n_orders", "bigint"), ("units", "bigint"), ("net_sales", SUM_MONEY))],
+    )
     return full.select(
         "month_key", "n_orders", "units", "net_sales",
         _ratio(F.col("net_sales"), F.col("n_orders")).alias("avg_ticket"),

@@ -210,3 +210,33 @@ def test_fact_dates_lie_in_calendar_and_row_counts_hold(spark, sf001):
                          ("fact_web_session", "web_session"), ("fact_nps_response", "nps_response"),
                          ("fact_sales_order_item", "sales_order_item")):
         assert getattr(jobs, fact)(spark, sf001).count() == src[source].count(), fact
+
+
+def test_ticket_trend_fills_empty_months(spark):
+    from starforge.plans import metrics
+    from starforge.sources.schemas import source_schema
+
+    def order(i, day, status="PAID"):
+        return (i, day, 1, 1, None, None, None, None, None, None, status, "EUR")
+
+    orders = spark.createDataFrame(
+        [order(1, "2024-01-05 10:00:00"), order(2, "2024-04-02 10:00:00"), order(3, "2024-04-20 10:00:00"),
+         order(4, "2024-02-10 10:00:00", "CANCELLED"), order(5, "2024-05-01 10:00:00"), order(6, "bad date")],
+        source_schema("sales_order"),
+    )
+    items = spark.createDataFrame(
+        [(1, 1, 1, 2, Decimal("10.00"), Decimal("0.00")), (2, 2, 1, 1, Decimal("5.00"), Decimal("1.00")),
+         (3, 3, 1, 1, Decimal("7.00"), Decimal("0.00")), (4, 4, 1, 1, Decimal("9.00"), Decimal("0.00")),
+         (5, 5, 1, 3, Decimal("1.00"), Decimal("0.00")), (6, 6, 1, 1, Decimal("1.00"), Decimal("0.00"))],
+        source_schema("sales_order_item"),
+    )
+    got = [tuple(r) for r in metrics.ticket_and_volume_trend({"sales_order": orders, "sales_order_item": items})
+           .orderBy("month_key").collect()]
+    assert [(r[0], r[1], r[2], r[3], r[5]) for r in got] == [
+        (202401, 1, 2, Decimal("20.00"), None),
+        (202402, 0, 0, Decimal("0.00"), Decimal("-20.00")),
+        (202403, 0, 0, Decimal("0.00"), Decimal("0.00")),
+        (202404, 2, 2, Decimal("11.00"), Decimal("11.00")),
+        (202405, 1, 3, Decimal("3.00"), Decimal("-8.00")),
+    ]
+    assert got[0][4] == 20.0 and got[1][4] is None and got[3][4] == 5.5
