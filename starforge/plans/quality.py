@@ -119,6 +119,8 @@ def validate_sources(src: Sources) -> DataFrame:
     nothing is observed.
     """
     parts = []
+    # per table, every row-level count (NULL foreign ids, bad rows) goes into one aggregate: one pass
+    counted: dict[str, list] = {}
     for t in VALIDATION_DUPLICATE_TABLES:
         df = src[t]
         key = df.columns[0]
@@ -127,16 +129,13 @@ def validate_sources(src: Sources) -> DataFrame:
             F.lit(t).alias("table"), F.lit("duplicate_key").alias("check"), F.lit(key).alias("column"),
             F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("observed"),
         ))
-        fks = [c for c in df.columns[1:] if c.endswith("_id")]
-        if fks:
-            parts.append(q._unfold(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in fks]), [
-                F.struct(F.lit(t).alias("table"), F.lit("null").alias("check"), F.lit(c).alias("column"),
-                         F.col(c).cast("bigint").alias("observed"))
-                for c in fks
-            ]))
+        counted.setdefault(t, []).extend(("null", c, F.col(c).isNull()) for c in df.columns[1:] if c.endswith("_id"))
     for t, preds in _bad_row_predicates(src).items():
-        df = src[t]
-        parts.append(q._unfold(df.agg(*[F.count_if(p).alias(f"{chk}__{c}") for chk, c, p in preds]), [
+        counted.setdefault(t, []).extend(preds)
+    for t, preds in counted.items():
+        if not preds:
+            continue
+        parts.append(q._unfold(src[t].agg(*[F.count_if(p).alias(f"{chk}__{c}") for chk, c, p in preds]), [
             F.struct(F.lit(t).alias("table"), F.lit(chk).alias("check"), F.lit(c).alias("column"),
                      F.col(f"{chk}__{c}").cast("bigint").alias("observed"))
             for chk, c, p in preds
