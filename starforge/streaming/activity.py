@@ -137,6 +137,8 @@ def run_online_activity(spark: SparkSession, folder: str, root: str, available_n
     there and stops.  Every ``compact_every``-th batch compacts the months it
     touched.
     """
+    if compact_every < 1:
+        raise ValueError(f"compact_every must be at least 1, got {compact_every}")
     root = root.rstrip("/")
     log_path, daily_path = f"{root}/log", f"{root}/daily"
 

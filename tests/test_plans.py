@@ -240,3 +240,8 @@ def test_ticket_trend_fills_empty_months(spark):
         (202405, 1, 3, Decimal("3.00"), Decimal("-8.00")),
     ]
     assert got[0][4] == 20.0 and got[1][4] is None and got[3][4] == 5.5
+
+
+def test_session_stream_rejects_zero_compaction_interval(spark, tmp_path):
+    with pytest.raises(ValueError):
+        activity.run_online_activity(spark, str(tmp_path), str(tmp_path / "out"), compact_every=0)
