@@ -9,9 +9,8 @@ plan could split the rows differently.  The per-partition row counts form a
 table with one row per partition; their running sum is each partition's
 offset, and the key is ``start + offset + position``.
 
-Small inputs skip all that: when the optimizer's size estimate of the input
-(no job is run to get it) is under ``single_task_bytes``, one ordered
-``row_number()`` window numbers the rows in a single task.
+A table that is a fixed list of codes by its role (channels, provinces) can be
+numbered by one ordered window instead; the caller says so, no size is guessed.
 """
 
 from __future__ import annotations
@@ -27,12 +26,6 @@ _PID = "__sk_partition"
 _POS = "__sk_position"
 _TIE = "__sk_tie"
 
-# Estimated plan size under which one task numbers all rows.
-SINGLE_TASK_BYTES = 16 * 1024 * 1024
-# Target estimated input per range partition on the distributed path.
-PARTITION_BYTES = 128 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 16384
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
@@ -62,19 +55,13 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return out
 
 
-def estimated_size_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan, from file sizes and statistics; no job is run."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
 def surrogate_key(
     df: DataFrame,
     order_by: Sequence[str | Column],
     sk_name: str,
     start: int = 1,
     num_partitions: int | None = None,
-    single_task_bytes: int = SINGLE_TASK_BYTES,
+    code_list: bool = False,
 ) -> DataFrame:
     """Number the rows ``start, start+1, ...`` without gaps in ``order_by`` order.
 
@@ -84,20 +71,19 @@ def surrogate_key(
     Rows that tie on every ordering column are identical in those columns, so
     any order among them gives the same result up to the tie; a random
     tiebreaker spreads such a hot tie over several partitions.
+
+    ``code_list`` says that the table is a fixed list of codes, which one task
+    numbers.  All other tables are range-partitioned into ``num_partitions``
+    parts, by default the session's ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     cols = df.columns
     order = _order_columns(order_by)
-    size = estimated_size_bytes(df) if num_partitions is None else 0
-    if num_partitions is None and size <= single_task_bytes:
-        # proven small: one ordered window in one task
+    if code_list:
         sk = (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("long")
         return df.select(sk.alias(sk_name), *[F.col(c) for c in cols])
     checkpoint_dir(spark)
-    # about one range partition per PARTITION_BYTES of estimated input, at least the shuffle setting
-    # (capped: join estimates multiply their inputs' sizes and can be far too large)
-    wanted = min(-(-size // PARTITION_BYTES), MAX_RANGE_PARTITIONS)
-    n = int(num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted))
+    n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.withColumn(_TIE, F.rand(seed=17))
         .repartitionByRange(max(n, 1), *order, F.col(_TIE))

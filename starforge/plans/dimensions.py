@@ -38,13 +38,13 @@ def dim_calendar(src: Sources) -> DataFrame:
 
 def dim_channel(src: Sources) -> DataFrame:
     """Channels keyed 1, 2, ... in code order (code point order, nulls last, ties by id)."""
-    keyed = surrogate_key(src["sales_channel"], ["code", "channel_id"], "channel_sk")
+    keyed = surrogate_key(src["sales_channel"], ["code", "channel_id"], "channel_sk", code_list=True)
     return keyed.select("channel_sk", F.col("channel_id").alias("channel_id_src"), "code", "name")
 
 
 def dim_province(src: Sources) -> DataFrame:
     """Provinces keyed 1, 2, ... in name order (code point order, nulls last, ties by id)."""
-    keyed = surrogate_key(src["province"], ["name", "province_id"], "province_sk")
+    keyed = surrogate_key(src["province"], ["name", "province_id"], "province_sk", code_list=True)
     return keyed.select("province_sk", F.col("province_id").alias("province_id_src"), "name", "code")
 
 
