@@ -105,7 +105,8 @@ def train(labelled: DataFrame, passes: int = PASSES) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
     ordered = labelled.select("text", "quality", F.xxhash64("text").alias("order")).repartition(1).sortWithinPartitions("order")
-    return np.frombuffer(ordered.mapInArrow(fit, "weights binary").first()["weights"], np.float32)
+    fitted = ordered.mapInArrow(fit, "weights binary").first()  # none if there are no rows
+    return np.frombuffer(fitted["weights"], np.float32) if fitted else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
