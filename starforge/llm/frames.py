@@ -35,7 +35,7 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def map_texts(
     docs: DataFrame, function: Callable[[pa.RecordBatch, Texts], dict[str, Any]], schema: str, text: str = "text"
 ) -> DataFrame:
-    """Run ``function(rows, texts)`` over slices of a few megabytes of text.
+    """Run ``function(rows, texts)`` over slices of about a megabyte of text.
 
     The function returns the output columns as arrays; their length is free.
     """

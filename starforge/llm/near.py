@@ -26,6 +26,8 @@ JACCARD = 0.8
 TRIES = 32
 DEPTH = 16
 RECALL = 0.995
+#: N-grams whose owners are compared at once; bounds the memory of a comparison.
+COLUMNS = 1024
 
 
 def prefix_length(threshold: float, tries: int = TRIES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -91,9 +93,9 @@ def _similar(threshold: float):
         column, owner = (np.cumsum(often) - 1)[column[often[column]]], owner[often[column]]
         left = len(data)
         shared = np.zeros((left, len(sets) - split), np.float32)
-        for lo in range(0, int(often.sum()), 4096):
-            here = slice(*np.searchsorted(column, [lo, lo + 4096]))
-            has = np.zeros((len(sets), 4096), np.float32)
+        for lo in range(0, int(often.sum()), COLUMNS):
+            here = slice(*np.searchsorted(column, [lo, lo + COLUMNS]))
+            has = np.zeros((len(sets), COLUMNS), np.float32)
             has[owner[here], column[here] - lo] = 1
             shared += has[:left] @ has[split:].T
         i, j = np.nonzero(shared >= threshold * (size[:left, None] + size[None, split:] - shared) - 1e-6)

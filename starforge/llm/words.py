@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
-PIECE_BYTES = 1 << 20
-CHUNK_BYTES = 4 << 20
+PIECE_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
