@@ -103,9 +103,9 @@ def shares() -> list[Column]:
     ]
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def _usual_path(n: int) -> float:
@@ -197,11 +197,11 @@ def judge(docs: DataFrame, labels: DataFrame, good_lost: float = GOOD_LOST) -> D
 
     share = min(1.0, TREES * TREE_ROWS / max(counted.count(), 1))
     sample = counted.where(F.rand(3) < share).select("shares").toArrow()
-    forest = isolation_forest(outside(_matrix(sample.column("shares"))))
+    forest = isolation_forest(outside(_matrix(sample.column("shares"), len(low))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.append_column("score", pa.array(forest(outside(_matrix(b.column("shares"))))))
+            yield b.append_column("score", pa.array(forest(outside(_matrix(b.column("shares"), len(low))))))
 
     schema = StructType(counted.schema.fields + [StructField("score", DoubleType())])
     scored = saved(counted.mapInArrow(score, schema).drop("shares"))

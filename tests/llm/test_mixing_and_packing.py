@@ -56,7 +56,7 @@ def test_plan_places_every_length_once():
     rng = np.random.default_rng(1)
     for _ in range(20):
         lengths = {int(n): int(c) for n, c in zip(rng.integers(1, 101, 30), rng.integers(1, 50, 30))}
-        batches = packing.plan(lengths, capacity=100, groups=6)
+        batches = packing.plan(lengths, capacity=100, groups=40)
         placed = defaultdict(int)
         for b in batches:
             assert b.room >= 0 and sum(p.length * p.each for p in b.places) == 100 - b.room
