@@ -15,11 +15,11 @@ def _col(c: Column | str) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode decompositions.
 
-    Covers Latin-1 Supplement and Latin Extended-A/B: every letter whose
+    Covers Latin-1 Supplement, Latin Extended-A/B and Additional: every letter whose
     canonical decomposition is one ASCII letter followed by combining marks.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         base = decomposed[0]
@@ -41,8 +41,8 @@ def squeeze_space(c: Column | str) -> Column:
 
 
 def strip_accents(c: Column | str) -> Column:
-    """Replace accented Latin letters by their base letter."""
-    return F.translate(_col(c), ACCENTED, UNACCENTED)
+    """Replace accented Latin letters by their base letter, however the accent is encoded."""
+    return F.translate(F.regexp_replace(_col(c), r"(\p{IsLatin})\p{M}+", "$1"), ACCENTED, UNACCENTED)
 
 
 def normalize_text(c: Column | str, case: str = "upper", accents: bool = True) -> Column:

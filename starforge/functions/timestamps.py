@@ -18,9 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time: date, space or T, HH:mm:ss with an optional fraction,
-# optional Z or +-HH:MM.
+# optional Z or +-HH:MM of at most 18 hours.
 ISO_DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?$"
 )
 _OFFSET_PATTERN = r"([+-])(\d{2}):(\d{2})$"
 

@@ -20,13 +20,13 @@ from starforge.rules import DEFAULT_RULES, Rules
 Sources = Mapping[str, DataFrame]
 
 
-def active_customers_approx(src: Sources, rules: Rules = DEFAULT_RULES, lg_k: int = 12) -> DataFrame:
+def active_customers_approx(src: Sources, rules: Rules = DEFAULT_RULES, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers with sales per month, from mergeable HLL sketches.
 
     Each task builds a sketch of its customer ids per month and only the
     sketches are shuffled, so a month with billions of orders costs a few
-    kilobytes per task.  With ``lg_k = 12`` the relative standard error is
-    about 1.6%, and small counts are held exactly in the sketch's list mode.
+    kilobytes per task.  With ``lg_k = 14`` the relative standard error is
+    about 0.8%, and small counts are held exactly in the sketch's list mode.
     """
     o = included_orders(src, rules).where(F.col("customer_id").isNotNull())
     o = o.select(month_key("order_date").alias("month_key"), "customer_id").where(F.col("month_key").isNotNull())
@@ -64,10 +64,8 @@ def sales_by_root_category(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
     names = src["product_category"].select(F.col("category_id").alias("__rid"), F.col("name").alias("root_name"))
     product_root = lookup_attributes(src["product"].select("product_id", "category_id"), roots, "category_id",
                                      "category_id", {"root_id": "root_id"}).select("product_id", "root_id")
-    items = src["sales_order_item"].groupBy("order_id", "product_id").agg(
-        F.sum(net_line_amount()).alias("net"), F.sum("quantity").alias("qty")
-    )
-    lines = items.join(included_orders(src, rules).select("order_id"), "order_id", "left_semi")
+    sold = src["sales_order_item"].join(included_orders(src, rules).select("order_id"), "order_id", "left_semi")
+    lines = sold.groupBy("product_id").agg(F.sum(net_line_amount()).alias("net"), F.sum("quantity").alias("qty"))
     lines = lookup_attributes(lines, product_root, "product_id", "product_id", {"root_id": "root_id"})
     per_root = lines.groupBy("root_id").agg(
         F.sum("net").cast(SUM_MONEY).alias("net_sales"), F.sum("qty").cast("bigint").alias("units")
@@ -79,9 +77,9 @@ def sales_by_root_category(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def unpaid_sales_orders(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Orders counting as sales whose approved payments fall short of their total."""
-    bal = order_payment_balance(src, rules)
-    sales = included_orders(src, rules).where(F.col("total_amount").isNotNull()).select("order_id")
-    return bal.join(sales, "order_id", "left_semi").where(F.col("approved_amount") < F.col("total_amount")).select(
+    sales = included_orders(src, rules).where(F.col("total_amount").isNotNull())
+    balances = order_payment_balance({**src, "sales_order": sales}, rules)
+    return balances.where(F.col("approved_amount") < F.col("total_amount")).select(
         "order_id", "total_amount", "approved_amount", "balance"
     )
 
@@ -133,9 +131,9 @@ def daily_sales_calendar(src: Sources, rules: Rules = DEFAULT_RULES, calendar: D
 def repeat_purchase_rate(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Share of customers with sales who placed two or more distinct orders."""
     o = included_orders(src, rules).where(F.col("customer_id").isNotNull())
-    per_customer = o.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n"))
+    per_customer = o.groupBy("customer_id").agg((F.min("order_id") < F.max("order_id")).alias("again"))
     agg = per_customer.agg(
-        F.count(F.lit(1)).alias("active_customers"), F.count_if(F.col("n") >= 2).alias("repeat_customers")
+        F.count(F.lit(1)).alias("active_customers"), F.count_if("again").alias("repeat_customers")
     )
     return agg.select("active_customers", "repeat_customers",
                       _ratio(F.col("repeat_customers"), F.col("active_customers")).alias("repeat_rate"))

@@ -49,11 +49,14 @@ DAILY_SCHEMA = "date_sk int, n_sessions bigint, n_users bigint, total_duration_s
 
 
 def session_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``web_session`` source of ``folder`` read as a stream with its declared schema."""
-    reader = spark.readStream.schema(source_schema("web_session")).option("pathGlobFilter", "web_session*")
+    """The ``web_session`` source of ``folder`` read as a stream with its declared schema.
+
+    Reads files whose name begins with the source's, and all files of such folders.
+    """
+    reader = spark.readStream.schema(source_schema("web_session"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/web_session*")
 
 
 def _month_of(day: Column) -> Column:

@@ -106,8 +106,7 @@ def merge_answers(spark: SparkSession, responses: DataFrame, root: str,
 
 def run_answer_stream(spark: SparkSession, folder: str, root: str, available_now: bool = True):
     """Stream the ``nps_response`` source of ``folder`` into the answer table; returns the started query."""
-    stream = (spark.readStream.schema(source_schema("nps_response")).option("pathGlobFilter", "nps_response*")
-              .parquet(folder))
+    stream = spark.readStream.schema(source_schema("nps_response")).parquet(f"{folder.rstrip('/')}/nps_response*")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge_answers(spark, batch, root)

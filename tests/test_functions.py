@@ -113,3 +113,17 @@ def test_row_filters(spark):
     assert columns.row_sum(["a", "b"]) is not None
     sums = spark.createDataFrame([(1, None), (None, None), (2, 3)], "a int, b int").select(columns.row_sum(["a", "b"]))
     assert [r[0] for r in sums.collect()] == [1, 0, 5]
+
+
+def test_accents_go_in_either_encoding(spark):
+    from starforge.functions.cleaning import strip_accents
+
+    rows = spark.createDataFrame([("Ra\u0301pido",), ("R\u00e1pido",), ("Vi\u1ec7t",), ("\u0939\u093f",)], "t string")
+    assert [r[0] for r in rows.select(strip_accents("t")).collect()] == ["Rapido", "Rapido", "Viet", "\u0939\u093f"]
+
+
+def test_impossible_offsets_are_no_timestamps(spark):
+    from starforge.functions.timestamps import utc_timestamp
+
+    rows = spark.createDataFrame([(f"2024-05-01 10:00:00{z}",) for z in ("+99:99", "+18:30", "-03:60", "-03:00")], "t string")
+    assert [r[0] is None for r in rows.select(utc_timestamp("t")).collect()] == [True, True, True, False]
