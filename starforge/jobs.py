@@ -24,6 +24,11 @@ def _src(spark: SparkSession, folder: str, *names: str):
     return io.read_sources(spark, folder, names)
 
 
+def _stores(spark: SparkSession, folder: str) -> DataFrame:
+    # the store master is no source of the warehouse build, so it may be missing there
+    return spark.read.parquet(f"{folder.rstrip('/')}/store.parquet").select("store_id", "name", "address_id")
+
+
 def _prepare(spark: SparkSession) -> None:
     # keys are numbered through a reliable checkpoint
     from starforge.operators.keys import checkpoint_dir
@@ -64,9 +69,9 @@ def dim_address(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores known from the orders that name them."""
+    """Stores with the province key of their address."""
     _prepare(spark)
-    return dims.dim_store(_src(spark, folder, "sales_order", *GEO))
+    return dims.dim_store({**_src(spark, folder, *GEO), "store": _stores(spark, folder)})
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -539,3 +544,10 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     from starforge.plans import analytics
 
     return analytics.customer_cohort_retention(_src(spark, folder, "sales_order"))
+
+
+def store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and orders of each store, with its name and province."""
+    from starforge.plans import analytics
+
+    return analytics.store_sales({**_src(spark, folder, *ORDER_SOURCES, *CHANNEL, *GEO), "store": _stores(spark, folder)})

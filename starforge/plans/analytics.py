@@ -187,3 +187,26 @@ def customer_cohort_retention(src: Sources, rules: Rules = DEFAULT_RULES) -> Dat
         F.col("cohort").alias("cohort_month"), F.col("months_since").cast("int"), "active_customers", "cohort_size",
         _ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
     )
+
+
+def store_sales(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Offline orders counting as sales, and their net sales, per store; 0 for stores without any.
+
+    A store that only orders name has no name and province.  Orders are
+    reduced to one row per store before the store's attributes are joined.
+    """
+    offline = src["sales_channel"].where(F.upper("code") == "OFFLINE").select("channel_id")
+    orders = included_orders(src, rules).join(offline, "channel_id", "left_semi").select("order_id", "store_id")
+    totals = order_line_totals(src["sales_order_item"]).select("order_id", "net_sales")
+    sales = orders.join(totals, "order_id", "left").groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("net_sales").alias("net_sales")
+    )
+    provinces = src["province"].select("province_id", F.col("name").alias("province"))
+    stores = (
+        src["store"].join(src["address"].select("address_id", "province_id"), "address_id", "left")
+        .join(provinces, "province_id", "left").select("store_id", "name", "province")
+    )
+    return stores.join(sales, "store_id", "full").select(
+        "store_id", "name", "province", F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+        F.coalesce("net_sales", F.lit(0)).cast("decimal(38,2)").alias("net_sales"),
+    )

@@ -60,32 +60,10 @@ def dim_address(src: Sources, province: DataFrame | None = None) -> DataFrame:
 
 
 def dim_store(src: Sources, address: DataFrame | None = None) -> DataFrame:
-    """Stores known from the orders that name them.
-
-    No store master is delivered, so a store is its id on orders: how many
-    orders name it, the first and last order date key, and the province its
-    orders most often ship to (ties to the smallest key), NULL when none of
-    its orders ships to a known province.
-    """
+    """Stores with the province key of their own address, NULL if the address or its province is unknown."""
     address = address if address is not None else dim_address(src)
-    o = src["sales_order"].where(F.col("store_id").isNotNull()).select(
-        "store_id", "shipping_address_id", F.col("order_date")
-    )
-    stores = o.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.min(date_key("order_date")).alias("first_date_sk"),
-        F.max(date_key("order_date")).alias("last_date_sk"),
-    )
-    with_prov = lookup_attributes(o, address, "shipping_address_id", "address_id_src", {"province_sk": "province_sk"})
-    counts = with_prov.where(F.col("province_sk").isNotNull()).groupBy("store_id", "province_sk").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    best = counts.groupBy("store_id").agg(
-        F.max_by("province_sk", F.struct(F.col("n"), -F.col("province_sk"))).alias("province_sk")
-    )
-    return stores.join(best, "store_id", "left").select(
-        F.col("store_id").alias("store_id_src"), "province_sk", "n_orders", "first_date_sk", "last_date_sk"
-    )
+    stores = lookup_attributes(src["store"], address, "address_id", "address_id_src", {"province_sk": "province_sk"})
+    return stores.select(F.col("store_id").alias("store_id_src"), "name", "address_id", "province_sk")
 
 
 def product_keys(src: Sources) -> DataFrame:

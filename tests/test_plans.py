@@ -189,12 +189,12 @@ def test_expected_columns_reports_missing_and_unexpected(spark):
     assert got == {("sales_channel", "name", "missing"), ("sales_channel", "extra", "unexpected")}
 
 
-def test_dim_store_against_brute_force(spark, sf001):
-    stores = {r["store_id_src"]: r for r in jobs.dim_store(spark, sf001).collect()}
-    orders = read_sources(spark, sf001, ["sales_order"])["sales_order"].where("store_id IS NOT NULL")
-    counts = {r[0]: r[1] for r in orders.groupBy("store_id").count().collect()}
-    assert {k: v["n_orders"] for k, v in stores.items()} == counts
-    assert all(v["first_date_sk"] is None or v["first_date_sk"] <= v["last_date_sk"] for v in stores.values())
+def test_dim_store_has_the_province_of_its_address(spark, sf001):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet").collect()
+    address = {r["address_id"]: r["province_id"] for r in read("address")}
+    key = {r["province_id_src"]: r["province_sk"] for r in jobs.dim_province(spark, sf001).collect()}
+    want = {(r["store_id"], r["name"], r["address_id"], key.get(address.get(r["address_id"]))) for r in read("store")}
+    assert {tuple(r) for r in jobs.dim_store(spark, sf001).collect()} == want
 
 
 def test_fact_dates_lie_in_calendar_and_row_counts_hold(spark, sf001):
