@@ -65,17 +65,21 @@ class Batch(NamedTuple):
 def configurations(sizes: list[int], counts: list[int], capacity: int) -> Iterator[tuple[int, list[int]]]:
     """Fill sequences with pieces of few sizes: how many sequences, and the number of pieces of each size in them.
 
-    Each step takes the fullest configuration that the remaining pieces allow,
-    of equally full ones that with the largest pieces, as often as it goes.
+    Each step takes a piece of the largest size left, which is the hardest to
+    place later, and the fullest configuration around it that the remaining
+    pieces allow, as often as it goes.
     """
     left = list(counts)
     while any(left):
-        take: list[tuple[int, int, int] | None] = [None] * (capacity + 1)  # size, its number, total before it
+        largest = max((g for g in range(len(sizes)) if left[g]), key=lambda g: sizes[g])
+        left[largest] -= 1
+        room = capacity - sizes[largest]
+        take: list[tuple[int, int, int] | None] = [None] * (room + 1)  # size, its number, total before it
         take[0] = (-1, 0, 0)
         reached = [0]
         for g in sorted((g for g in range(len(sizes)) if left[g]), key=lambda g: -sizes[g]):
             for total in list(reached):
-                for n in range(1, min(left[g], (capacity - total) // sizes[g]) + 1):
+                for n in range(1, min(left[g], (room - total) // sizes[g]) + 1):
                     if take[total + n * sizes[g]] is None:
                         take[total + n * sizes[g]] = (g, n, total)
                         reached.append(total + n * sizes[g])
@@ -83,6 +87,8 @@ def configurations(sizes: list[int], counts: list[int], capacity: int) -> Iterat
         while total:
             g, n, total = take[total]
             chosen[g] += n
+        left[largest] += 1
+        chosen[largest] += 1
         times = min(left[g] // n for g, n in enumerate(chosen) if n)
         for g, n in enumerate(chosen):
             left[g] -= n * times
