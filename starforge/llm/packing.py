@@ -18,6 +18,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,15 @@ END = 1
 GROUPS = 64
 #: Pieces longer than this share of a sequence are large.
 LARGE = 1 / 8
+#: Words whose tokens a task keeps at a time.
+MOST_KNOWN = 1 << 20
 PIECES = "doc_id long, row long, piece int, start long, length long, ids_crc32 long"
 
+_ALNUM = np.zeros(256, bool)
+_ALNUM[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+_MARK = np.zeros(256, bool)
+_MARK[33:127] = ~_ALNUM[33:127]
+
 
 class Places(NamedTuple):
     """Places for the pieces ``first`` and on, of one length: ``each`` in a row in every sequence of a batch."""
@@ -146,44 +154,90 @@ def plan(lengths: dict[int, int], capacity: int = TOKENS, groups: int = GROUPS)
     return [b for same in batches.values() for b in same]
 
 
-def token_ids(tokenizer: Tokenizer, texts: Texts, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def load_tokenizer(file: bytes) -> Tokenizer:
+    """A tokenizer that ignores case and white space and parts letters from punctuation; others are refused."""
+    tokenizer = Tokenizer.from_buffer(file)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    whole, *parts = (tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word, (A", "word", ",", "(", "a"))
+    if whole != sum(parts, []):
+        raise ValueError("the tokenizer must ignore case and white space and part letters from punctuation")
+    return tokenizer
+
+
+def plainer(texts: Texts) -> Texts:
+    """Texts with the same tokens but fewer different words.
+
+    A-Z become lower case, unless a combining mark may follow, and a space
+    parts letters and digits from ASCII punctuation beside them.  An apostrophe
+    stays with the letters after it, as in contractions.
+    """
+    data = texts.data
+    if not len(data):
+        return texts
+    before, after = data[:-1], data[1:]
+    latin = np.zeros(len(before), bool)  # ends a letter from U+00C0 to U+00FF
+    latin[1:] = (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    cuts = 1 + np.flatnonzero((_ALNUM[before] | latin) & _MARK[after] | _MARK[before] & (before != 39) & _ALNUM[after])
+    lower = data.copy()
+    lower[:-1][(before >= 65) & (before <= 90) & (after < 0xC4)] += 32
+    return Texts(np.insert(lower, cuts, 32), texts.offsets + np.searchsorted(cuts, texts.offsets))
+
+
+class KnownWords:
+    """Token ids of the words seen so far, found by the words' hashes; it starts anew beyond ``MOST_KNOWN`` words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray, data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` the tokens of each word begin, and how many they are; ``hashes`` are sorted and differ."""
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if len(self.hashes) + np.count_nonzero(new) > MOST_KNOWN:
+            self._clear()
+            new[:] = True
+        if new.any():
+            words = [data[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            at = np.searchsorted(self.hashes, hashes[new])
+            self.hashes = np.insert(self.hashes, at, hashes[new])
+            self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(size) - size)
+            self.size = np.insert(self.size, at, size)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
+        at = np.searchsorted(self.hashes, hashes)
+        return self.begin[at], self.size[at]
+
+
+def token_ids(texts: Texts, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, each followed by END, and where each text begins.
 
-    No token spans white space, so each different word is tokenized once;
-    ``known`` keeps the ids of words between calls.
+    No token spans white space, so each different word is tokenized once.
     """
+    texts = plainer(texts)
     words = words_of(texts)
     hashes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
-    new = [i for i, h in enumerate(hashes.tolist()) if h not in known]
-    if len(known) + len(new) > 1 << 20:
-        known.clear()
-        new = list(range(len(hashes)))
-    data = texts.data.tobytes()
-    found = tokenizer.encode_batch_fast([data[words.start[i] : words.end[i]].decode() for i in first[new]], add_special_tokens=False)
-    known.update(zip(hashes[new].tolist(), (np.array(x.ids, np.uint32) for x in found)))
-    ids = [known[h] for h in hashes.tolist()]
-    size = np.array([len(x) for x in ids], np.int64)
-    begin = np.cumsum(size) - size
+    begin, size = known.find(hashes, texts.data.tobytes(), words.start[first], words.end[first])
     per_word = size[which]
-    row = words.row
     after = np.concatenate([[0], np.cumsum(per_word)])
     out = np.full(int(after[-1]) + len(texts.offsets) - 1, END, np.uint32)
     at = np.arange(int(after[-1]))
-    source = at + np.repeat(begin[which] - after[:-1], per_word)
-    out[at + np.repeat(row, per_word)] = np.concatenate([*ids, np.zeros(0, np.uint32)])[source]
+    out[at + np.repeat(words.row, per_word)] = known.ids[at + np.repeat(begin[which] - after[:-1], per_word)]
     return out, after[words.first] + np.arange(len(texts.offsets))
 
 
 def pieces(docs: DataFrame, tokenizer_file: bytes, capacity: int = TOKENS) -> DataFrame:
     """Tokenized documents, cut into pieces only where they are longer than a sequence."""
-    kept: dict = {}
+    kept: list[KnownWords] = []
 
     def cut(batch: pa.RecordBatch, texts: Texts) -> dict:
         if not kept:
-            tokenizer = Tokenizer.from_buffer(tokenizer_file)
-            tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-            kept["tokenizer"], kept["words"] = tokenizer, {}
-        ids, begin = token_ids(kept["tokenizer"], texts, kept["words"])
+            kept.append(KnownWords(load_tokenizer(tokenizer_file)))
+        ids, begin = token_ids(texts, kept[0])
         number = -(-np.diff(begin) // capacity)
         row = np.repeat(np.arange(len(number)), number)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)

@@ -5,10 +5,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from starforge.llm import mixing, packing
+from starforge.llm.words import texts_of
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -52,6 +54,17 @@ def test_every_token_has_one_place(documents, corpus):
     assert packing.pack(documents([]), TOKENIZER).count() == 0
 
 
+def test_words_are_tokenized_as_in_their_text():
+    with open(TOKENIZER, "rb") as file:
+        known = packing.KnownWords(packing.load_tokenizer(file.read()))
+    parts = [*"aAsSTI09'.,%<=-\" \n\t\x1c", "é", "É", "×", "Σ", "İ", "\u0338", "\u0331", "\u0301", "€", "中", "\xa0", "'s", "'LL", "<|endoftext|>"]
+    texts = ["".join(x) for x in np.random.default_rng(5).choice(parts, (5000, 9))] + ["", None]
+    ids, begin = packing.token_ids(texts_of(pa.array(texts)), known)
+    for i, text in enumerate(texts):
+        want = known.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[begin[i] : begin[i + 1]].tolist() == [*want, packing.END], ascii(text)
+
+
 def test_plan_places_every_length_once():
     rng = np.random.default_rng(1)
     for _ in range(20):
