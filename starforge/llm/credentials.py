@@ -4,7 +4,9 @@ Strong patterns (a named assignment, an access key id, a long hexadecimal
 string) are secrets by themselves.  Weak ones are not: a random-looking string
 or a login name is reported only when a complementary part stands within
 ``reach`` characters.  For that, the parts of a document are joined on
-overlapping stretches of text, so the work follows the number of parts.
+overlapping stretches of text, so the work follows the number of parts.  A
+complement stands before a weak part's start or after its end, so these two
+places find it, however long the part is.
 
 All positions count code points; ends are exclusive.
 """
@@ -81,7 +83,7 @@ def spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
     near = [scope("start") - 1, scope("end") + 1]
     linked = None
     for kind, others in COMPLEMENTS.items():
-        weak = parts.where(F.col("kind") == kind).withColumn("scope", scope("start"))
+        weak = parts.where(F.col("kind") == kind).withColumn("scope", F.explode(F.array_distinct(F.array(scope("start"), scope("end")))))
         other = parts.where(F.col("kind").isin(*others)).select(
             F.col("key").alias("other_key"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
             F.explode(F.sequence(*near)).alias("other_scope"))
@@ -90,7 +92,7 @@ def spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
             other,
             (F.col("key") == F.col("other_key")) & (F.col("scope") == F.col("other_scope")) & apart.between(0, reach),
             "left_semi",
-        ).drop("scope")
+        ).drop("scope").distinct()
         linked = joined if linked is None else linked.unionByName(joined)
     return parts.where(F.col("kind").isin(*STRONG)).unionByName(linked)
 
