@@ -8,7 +8,9 @@ others after few steps, so a short average path means an anomaly.  Labelled
 documents also set the score from which a document counts as anomalous.
 
 Each tree is grown from a random sample of ``TREE_ROWS`` documents, as the
-method has it; every document is scored.
+method has it; every document is scored.  The splits themselves come from the
+unusual values of all documents, so that a tree also isolates documents whose
+like is in no sample.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ GOOD_LOST = 0.005
 #: Share of the documents labelled good beyond either end of a statistic's usual range.
 UNUSUAL = 0.002
 BINS = 2000
+#: Per statistic, splits are drawn from so many quantiles of its unusual values and as many evenly spaced ones.
+SPLITS = 256
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
 _CLASSES = {"n_symbols": b"#*$%&|<>", "n_capitals": bytes(range(65, 91)), "n_marks": b"!?"}
@@ -113,33 +117,44 @@ def _usual_path(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def grow(rows: np.ndarray, random: np.random.Generator, depth: int) -> tuple:
-    """A tree as nested (column, split, below, above), ending in path lengths."""
-    spread = np.flatnonzero(rows.min(0) < rows.max(0)) if len(rows) > 1 else []
-    if depth == 0 or not len(spread):
+def grow(rows: np.ndarray, splits: list[np.ndarray], random: np.random.Generator, depth: int) -> tuple:
+    """A tree as nested (column, split, below, from it on), ending in path lengths.
+
+    ``splits`` has the values, in order, at which each column can be split.
+    """
+    open_ = [i for i, values in enumerate(splits) if len(values)] if len(rows) > 1 else []
+    if depth == 0 or not open_:
         return (_usual_path(len(rows)),)
-    column = int(random.choice(spread))
-    split = random.uniform(rows[:, column].min(), rows[:, column].max())
-    below = rows[:, column] <= split
-    return column, split, grow(rows[below], random, depth - 1), grow(rows[~below], random, depth - 1)
+    column = int(random.choice(open_))
+    at = int(random.integers(len(splits[column])))
+    split = splits[column][at]
+    below = rows[:, column] < split
+    left, right = ([*splits[:column], part, *splits[column + 1 :]] for part in (splits[column][:at], splits[column][at + 1 :]))
+    return column, split, grow(rows[below], left, random, depth - 1), grow(rows[~below], right, random, depth - 1)
 
 
 def _paths(tree: tuple, rows: np.ndarray, at: np.ndarray, depth: int, out: np.ndarray) -> None:
     if len(tree) == 1:
         out[at] += depth + tree[0]
     elif len(at):
-        below = rows[at, tree[0]] <= tree[1]
+        below = rows[at, tree[0]] < tree[1]
         _paths(tree[2], rows, at[below], depth + 1, out)
         _paths(tree[3], rows, at[~below], depth + 1, out)
 
 
-def isolation_forest(sample: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 5) -> Callable:
-    """Fit on sampled rows; returns a function that scores rows from 0 (usual) to 1 (isolated at once)."""
+def isolation_forest(
+    sample: np.ndarray, splits: list[np.ndarray], trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 5
+) -> Callable:
+    """Fit on sampled rows and each column's possible splits.
+
+    Returns a function that scores rows from 0 (usual) to 1 (isolated at once).
+    """
     random = np.random.default_rng(seed)
     size = min(tree_rows, len(sample))
     if size < 2:
         return lambda rows: np.zeros(len(rows))
-    grown = [grow(sample[random.choice(len(sample), size, replace=False)], random, int(np.ceil(np.log2(size)))) for _ in range(trees)]
+    depth = int(np.ceil(np.log2(size)))
+    grown = [grow(sample[random.choice(len(sample), size, replace=False)], splits, random, depth) for _ in range(trees)]
 
     def score(rows: np.ndarray) -> np.ndarray:
         total = np.zeros(len(rows))
@@ -165,6 +180,20 @@ def _usual_ranges(counted: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np
     return np.zeros(len(ends)), np.zeros(len(ends))
 
 
+def _splits(measured: DataFrame, columns: int) -> list[np.ndarray]:
+    """For each statistic, distances from its usual range at which to split, from the least to the greatest of all documents.
+
+    Quantiles tell moderately unusual documents apart even if a single one is
+    extreme; evenly spaced values set the extreme ones apart from the rest.
+    """
+    distance = [F.col("outside")[i] for i in range(columns)]
+    ranks = [i / (SPLITS - 1) for i in range(SPLITS)]
+    found = measured.where("not base_failed").agg(
+        *[F.percentile_approx(F.when(d > 0, d), ranks, 10_000).alias(str(i)) for i, d in enumerate(distance)]
+    ).first()
+    return [np.union1d(v, np.linspace(v[0], v[-1], SPLITS)) if v else np.zeros(0) for v in found]
+
+
 def _threshold(scored: DataFrame, labels: DataFrame, good_lost: float) -> float:
     """The least score above which at most ``good_lost`` of the documents labelled good lie."""
     good = labels.where("quality = 1").select("doc_id").distinct()
@@ -192,19 +221,22 @@ def judge(docs: DataFrame, labels: DataFrame, good_lost: float = GOOD_LOST) -> D
     counted = saved(statistics(docs).withColumn("base_failed", failed).withColumn("shares", F.array(*shares())))
     low, high = _usual_ranges(counted, labels)
 
-    def outside(values: np.ndarray) -> np.ndarray:
-        return np.maximum(values - high, 0) + np.maximum(low - values, 0)
+    distance = [
+        F.greatest(F.col("shares")[i] - F.lit(float(b)), F.lit(float(a)) - F.col("shares")[i], F.lit(0.0))
+        for i, (a, b) in enumerate(zip(low, high))
+    ]
+    measured = counted.withColumn("outside", F.array(*distance)).drop("shares")
 
     share = min(1.0, TREES * TREE_ROWS / max(counted.count(), 1))
-    sample = counted.where(F.rand(3) < share).select("shares").toArrow()
-    forest = isolation_forest(outside(_matrix(sample.column("shares"), len(low))))
+    sample = measured.where(F.rand(3) < share).select("outside").toArrow()
+    forest = isolation_forest(_matrix(sample.column("outside"), len(low)), _splits(measured, len(low)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.append_column("score", pa.array(forest(outside(_matrix(b.column("shares"), len(low))))))
+            yield b.append_column("score", pa.array(forest(_matrix(b.column("outside"), len(low)))))
 
-    schema = StructType(counted.schema.fields + [StructField("score", DoubleType())])
-    scored = saved(counted.mapInArrow(score, schema).drop("shares"))
+    schema = StructType(measured.schema.fields + [StructField("score", DoubleType())])
+    scored = saved(measured.mapInArrow(score, schema).drop("outside"))
     limit = _threshold(scored, labels, good_lost)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") <= limit))
 

@@ -38,6 +38,16 @@ def test_forest_rejects_unusual_documents_only(spark, documents):
     assert kept.columns == docs.columns and not ids & {*range(300, 306), None} and len(ids) > 290
 
 
+def test_forest_rejects_a_document_whose_like_is_in_no_sample(spark, documents, monkeypatch):
+    monkeypatch.setattr(rules, "TREES", 1)  # so that few documents are sampled
+    rng = random.Random(3)
+    plain = lambda: " ".join(rng.choice(["river", "stone", "green", "walks", "under", "night"]) + str(rng.randrange(10, 99)) for _ in range(60))
+    rows = [(i, plain()) for i in range(4000)] + [(4000, plain().replace("e", "$"))]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 4000, 2)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in rules.passing(documents(rows), labels).select("doc_id").collect()}
+    assert 4000 not in kept and len(kept) > 3900
+
+
 def test_classifier_tells_held_out_documents_apart(spark, documents):
     rng = random.Random(2)
     good, bad = [[f"{c}{n}" for n in range(200)] for c in "gb"]
