@@ -4,12 +4,14 @@ A word's probability is that of its class after the class before it, times that
 of the word within its class.  Exchange clustering finds the classes: each of
 the ``CORE`` most frequent words moves to the class that makes the corpus
 likeliest, until few words move.  The next words, up to ``CLASSED``, then join
-the class that fits the classes around them best.  All other words, unseen ones
-included, share a class of their own, and so does the end of a text.
+the class that fits the classes around them best, and after them all other
+words of the training texts do the same.  Unseen words share a class of their
+own, and so does the end of a text.
 
 All counts cover all training texts.  Only tables of bounded size go through
-the driver: the ``FREQUENT`` most frequent words, and counts between classed
-words.  Counts of rarer words, of which there may be any number, are joined.
+the driver: the ``FREQUENT`` most frequent words, and counts between classes or
+the words up to ``CLASSED``.  Counts and classes of rarer words, of which there
+may be any number, are found in tasks and joined.
 """
 
 from __future__ import annotations
@@ -33,8 +35,12 @@ SWEEPS = 8
 FOLDS = 10
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x5BD1E995)
-#: Classes of the end of a text and of all words without a class of their own.
+#: Classes of the end of a text and of unseen words, which also holds words until they get their class.
 ENDS, REST = CLASSES, CLASSES + 1
+#: Stands for the class of a rare token until it is joined.
+RARE = 127
+#: Words whose classes are chosen at a time.
+CHOSEN = 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -175,7 +181,7 @@ def _adjacent(tokens: Tokens, codes: np.ndarray, start: int) -> np.ndarray:
 
 
 def word_classes(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The class of each frequent word, and of all other words last."""
+    """The class of each word up to ``CLASSED``; REST for later ones, and for all other words last."""
     core, classed = min(CORE, len(words)), min(CLASSED, len(words))
     lexicon = Lexicon(words[:classed])
     end = int(np.flatnonzero(words[:core] == END)[0]) if (words[:core] == END).any() else core
@@ -210,59 +216,152 @@ def word_classes(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     return out
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probability of every text under the class model and under single-word counts.
+def best_classes(between: np.ndarray, first: np.ndarray, near: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The class that makes the corpus likeliest for each of some words.
 
-    Both tables have doc_id and text; other columns are ignored.  Returns
-    doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score and score.  A null or empty text is one end token.  Repeated
-    rows are scored each.  Without training texts every token is unknown.
+    Word w stands ``n`` times next to the classes ``near`` from first[w] up to
+    first[w + 1]: before it, or after it if the number of classes is added.
     """
-    counts = saved(word_counts(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words, n, least = _frequent(counts)
-    lexicon, kinds = Lexicon(words), word_classes(training, words)
-    size = CLASSES + 2
+    size, words = len(between), len(first) - 1
+    beside = np.concatenate([between, between.T])[:, :CLASSES]
+    gains = _h(beside[near] + n[:, None]) - _h(beside)[near]
+    same = np.flatnonzero(near % size < CLASSES)
+    gains[same, near[same] % size] = 0
+    around = np.zeros((words, 2, size))
+    around.reshape(words, -1)[np.repeat(np.arange(words), np.diff(first)), near] = n
+    count = around[:, 0].sum(1, keepdims=True)
+    diagonal, rows, columns = (x[:CLASSES] for x in (np.diag(between), between.sum(1), between.sum(0)))
+    total = (np.add.reduceat(gains, first[:-1]) + _h(diagonal + around.sum(1)[:, :CLASSES]) - _h(diagonal)
+             - _h(rows + count) + _h(rows) - _h(columns + count) + _h(columns))
+    return np.argmax(total, 1)
+
+
+def other_classes(docs: DataFrame, words: np.ndarray, kinds: np.ndarray) -> DataFrame:
+    """Count and class of every word of the texts that is not among ``words``, whose classes are ``kinds``."""
+    lexicon, known, size = Lexicon(words), np.append(kinds, REST), CLASSES + 2
 
     def follow(tokens: Tokens) -> np.ndarray:
-        kind = kinds[lexicon(tokens.hash)]
+        kind = known[lexicon(tokens.hash)]
         return _adjacent(tokens, kind, ENDS) * size + kind
 
-    moves = tally(training, follow, size * size).reshape(size, size)
-    move = np.log10((moves + 0.1) / (moves.sum(1, keepdims=True) + 0.1 * size))
-    within = moves.sum(0)  # tokens of each class
-    members = np.bincount(kinds[:-1], minlength=size)
-    members[REST] += distinct - len(words) + 1
-    emit = -np.log10(np.maximum(within + 0.1 * members, 0.1))
-    weight = np.append(np.log10(n + 0.1), 0.0)
-    base = -np.log10(total + 0.1 * (distinct + 1))
+    between = tally(docs, follow, size * size).reshape(size, size).astype(float)
 
-    def measure(batch: pa.RecordBatch, texts: Texts) -> dict:
+    def around(_: pa.RecordBatch, texts: Texts) -> dict:
+        tokens = tokens_of(texts)
+        code = lexicon(tokens.hash)
+        kind = known[code]
+        mine = code == len(words)
+        word, which = np.unique(tokens.hash[mine], return_inverse=True)
+        near = np.concatenate([_adjacent(tokens, kind, ENDS)[mine], size + np.append(kind[1:], ENDS)[mine]])
+        pair, n = np.unique(np.tile(which, 2) * 2 * size + near, return_counts=True)
+        return {"word": word[pair // (2 * size)].view(np.int64), "near": pair % (2 * size), "n": n}
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHOSEN):
+                rows = batch.slice(at, CHOSEN)
+                first = np.append(0, np.cumsum(rows.column("around").value_lengths().to_numpy()))
+                near, n = (x.to_numpy() for x in rows.column("around").flatten().flatten())
+                word = rows.column("word").to_numpy()
+                kind = np.where(word.view(np.uint64) == END, ENDS, best_classes(between, first, near, n))
+                count = np.add.reduceat(np.where(near < size, n, 0), first[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count), pa.array(kind)], ["word", "n", "kind"])
+
+    return (
+        map_texts(docs.select("text"), around, "word long, near long, n long")
+        .groupBy("word", "near").agg(F.sum("n").alias("n"))
+        .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("around"))
+        .mapInArrow(choose, "word long, n long, kind long")
+    )
+
+
+def coded(docs: DataFrame, words: np.ndarray, n: np.ndarray, kinds: np.ndarray, rare: DataFrame) -> DataFrame:
+    """Every text as the classes of its tokens.
+
+    ``n`` and ``kinds`` are those of ``words``; ``rare`` has word, n and kind of
+    all others.  Returns doc_id, n_known, seen (the sum of the logarithms of
+    the tokens' counts), kinds (a character for each token, whose code is its
+    class or RARE) and rare_kinds (the classes of the rare tokens in order).
+    """
+    lexicon, codes, weight = Lexicon(words), np.append(kinds, RARE).astype(np.uint8), np.append(np.log10(n + 0.1), 0.0)
+
+    def code_texts(batch: pa.RecordBatch, texts: Texts) -> dict:
         tokens = tokens_of(texts)
         code = lexicon(tokens.hash)
-        kind = kinds[code]
         rare = code == len(words)
         sums = lambda x: np.add.reduceat(x, tokens.first[:-1])
-        length = np.diff(tokens.first)
-        seen = sums(weight[code])
         offsets = np.append(0, np.cumsum(sums(rare.astype(np.int64))))
-        return {"doc_id": batch.column("doc_id"), "n_tokens": length, "n_known": sums((~rare).astype(np.int64)),
-                "base_score": seen + length * base, "score": seen + sums(move[_adjacent(tokens, kind, ENDS), kind] + emit[kind]),
+        characters = [None, pa.py_buffer(tokens.first.astype(np.int32)), pa.py_buffer(codes[code])]
+        return {"doc_id": batch.column("doc_id"), "n_known": sums((~rare).astype(np.int64)), "seen": sums(weight[code]),
+                "kinds": pa.Array.from_buffers(pa.string(), batch.num_rows, characters),
                 "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.hash[rare].view(np.int64)))}
 
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    measured = saved(map_texts(docs.select(F.col("doc_id").cast("long"), "text"), measure, schema)
-                     .withColumn("at", F.monotonically_increasing_id()))
-    rare = (
-        measured.select("at", F.explode("rare").alias("word"))
-        .join(counts.where(F.col("n") < least), "word", "left")
-        .groupBy("at").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more"), F.count("n").alias("known"))
+    schema = "doc_id long, n_known long, seen double, kinds string, rare array<long>"
+    texts = saved(map_texts(docs.select(F.col("doc_id").cast("long"), "text"), code_texts, schema)
+                  .withColumn("at", F.monotonically_increasing_id()))
+    found = (
+        texts.select("at", F.posexplode("rare").alias("place", "word"))
+        .join(rare, "word", "left")
+        .groupBy("at").agg(
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more"), F.count("n").alias("known"),
+            F.sort_array(F.collect_list(F.struct("place", F.coalesce("kind", F.lit(REST)).alias("kind")))).alias("found"))
     )
-    more = F.coalesce("more", F.lit(0.0))
-    return measured.drop("rare").join(rare, "at", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+    return texts.join(found, "at", "left").select(
+        "doc_id", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        (F.col("seen") + F.coalesce("more", F.lit(0.0))).alias("seen"), "kinds", F.col("found.kind").alias("rare_kinds"))
+
+
+def _moves(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The class before each token of coded texts, and its own."""
+    kind = texts.data.astype(np.int64)
+    kind[kind == RARE] = batch.column("rare_kinds").flatten().to_numpy()
+    return _adjacent(Tokens(kind, texts.offsets), kind, ENDS), kind
+
+
+def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """Log10 probability of every text under the class model and under single-word counts.
+
+    Both tables have doc_id and text; other columns are ignored.  Returns
+    doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
+    base_score and score.  A null or empty text is one end token.  Repeated
+    rows are scored each.  Without training texts every token is unknown.
+    """
+    counts = saved(word_counts(training))
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    words, n, least = _frequent(counts)
+    kinds = word_classes(training, words)[:-1]
+    others = saved(other_classes(training, words[:CLASSED], kinds[:CLASSED]))
+    later = others.where(F.col("n") >= least).toArrow()
+    kinds[Lexicon(words)(later.column("word").to_numpy().view(np.uint64))] = later.column("kind").to_numpy()
+    rare, size = others.where(F.col("n") < least), CLASSES + 2
+    members = np.bincount(kinds, minlength=size)
+    for row in rare.groupBy("kind").count().collect():
+        members[row["kind"]] += row["count"]
+    members[REST] += 1
+
+    def follow(batch: pa.RecordBatch, texts: Texts) -> dict:
+        before, kind = _moves(batch, texts)
+        code, times = np.unique(before * size + kind, return_counts=True)
+        return {"code": code, "n": times}
+
+    found = (map_texts(coded(training, words, n, kinds, rare), follow, "code long, n long", "kinds")
+             .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
+    moves = np.zeros(size * size, np.int64)
+    moves[found.column("code").to_numpy()] = found.column("n").to_numpy()
+    moves = moves.reshape(size, size)
+    move = np.log10((moves + 0.1) / (moves.sum(1, keepdims=True) + 0.1 * size))
+    emit = -np.log10(np.maximum(moves.sum(0) + 0.1 * members, 0.1))  # by the tokens of each class
+    base = -np.log10(total + 0.1 * (distinct + 1))
+
+    def measure(batch: pa.RecordBatch, texts: Texts) -> dict:
+        before, kind = _moves(batch, texts)
+        length, seen = np.diff(texts.offsets), batch.column("seen").to_numpy()
+        return {"doc_id": batch.column("doc_id"), "n_tokens": length, "n_known": batch.column("n_known"),
+                "train_tokens": np.full(len(length), total), "base_score": seen + length * base,
+                "score": seen + np.add.reduceat(move[before, kind] + emit[kind], texts.offsets[:-1])}
+
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return map_texts(coded(docs, words, n, kinds, rare), measure, schema, "kinds")
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+
 from starforge.llm import classifier, lm, rules
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,3 +90,28 @@ def test_classes_help_where_word_order_tells(documents):
     found = lm.score(documents(rows[:20]), documents(rows[20:])).collect()
     assert sum(r["score"] for r in found) > 0.9 * sum(r["base_score"] for r in found)
     assert lm.score(documents([(1, "a")]), documents([])).first()["n_known"] == 0
+
+
+def test_every_word_gets_the_class_of_its_surroundings(documents, monkeypatch):
+    for name, size in {"CORE": 60, "CLASSED": 90, "FREQUENT": 150}.items():
+        monkeypatch.setattr(lm, name, size)  # so that most words are rare here
+    rng = random.Random(6)
+    common, rare = ([[f"{c}{k}{n}" for n in range(size)] for c in "nv"] for k, size in (("x", 25), ("y", 1500)))
+    pick = lambda side: rng.choice(common[side] if rng.random() < 0.6 else rare[side])
+    rows = [(i, " ".join(pick(0) + " " + pick(1) for _ in range(50))) for i in range(300)]
+    in_order = lambda first, second: " ".join(rng.choice(rare[first]) + " " + rng.choice(rare[second]) for _ in range(50))
+    asked = [(i, in_order(0, i % 2)) for i in range(300, 340)]  # odd ones alternate as the training texts do
+    found = {r["doc_id"]: r["score"] - r["base_score"] for r in lm.score(documents(asked), documents(rows)).collect()}
+    assert min(x for i, x in found.items() if i % 2) > max(x for i, x in found.items() if i % 2 == 0)
+
+
+def test_best_classes_equal_those_of_single_words():
+    random_ = np.random.default_rng(1)
+    size = lm.CLASSES + 2
+    between = random_.integers(0, 50, (size, size)).astype(float)
+    around = random_.integers(0, 4, (20, 2, size)) * (random_.random((20, 2, size)) < 0.2)
+    around[:, 1, 0] += np.maximum(around[:, 0].sum(1) - around[:, 1].sum(1), 0)
+    around[:, 0, 0] += np.maximum(around[:, 1].sum(1) - around[:, 0].sum(1), 0)
+    word, near = np.nonzero(around.reshape(20, -1))
+    found = lm.best_classes(between, np.searchsorted(word, np.arange(21)), near, around.reshape(20, -1)[word, near])
+    assert found.tolist() == [int(np.argmax(lm._gains(between, *a.astype(float), 0.0))) for a in around]
