@@ -1,10 +1,10 @@
-"""Near-duplicate documents: an n-gram Jaccard join over a MinHash LSH forest.
+"""Near-duplicate documents: an n-gram Jaccard join by MinHash LSH banding.
 
 Each document gets a MinHash signature of its word n-grams for each of several
 tries.  Documents that share a prefix of a signature in a trie may be similar.
-Prefixes start at full length and are shortened until a pair just at the
-threshold shares one with the wanted probability; longer prefixes would lose
-pairs, shorter ones only add work.  Documents connected by shared prefixes are
+All prefixes have one length, the longest at which a pair just at the threshold
+shares one with the wanted probability; longer prefixes would lose pairs,
+shorter ones only add work.  Documents connected by shared prefixes are
 then compared exactly, all with all, by their n-gram sets.
 """
 
