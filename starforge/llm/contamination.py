@@ -1,6 +1,6 @@
 """Find benchmark items in documents by winnowing.
 
-Of every span of ten consecutive words, the run of five words with the least
+Of every span of ten consecutive words, the run of four words with the least
 hash is picked.  Equal spans have equal picks, so a document that holds a span of
 an item shares a pick with it, and neighbouring spans mostly have the same one.
 Picks that documents and items share are seeds.  Around each seed the document's
@@ -29,13 +29,15 @@ PLACE_BITS = 31
 
 def _words(text: str) -> Column:
     """Words of a text after lower-casing A-Z; a null text has none."""
-    lower = F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, UPPER.lower())
+    whole = F.coalesce(F.col(text), F.lit(""))
+    # lower() is the faster way, but changes other letters too
+    lower = F.when(F.octet_length(whole) == F.length(whole), F.lower(whole)).otherwise(F.translate(whole, UPPER, UPPER.lower()))
     return F.array_remove(F.split(lower, BETWEEN), "")
 
 
 def _run(span: int) -> int:
-    """Words of the runs that are compared to pick one of a span."""
-    return (span + 1) // 2
+    """Words of the runs that are compared to pick one of a span: a power of two, so few steps build their hashes."""
+    return 1 << max(0, span.bit_length() - 2)
 
 
 def _over(rows: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
@@ -112,17 +114,18 @@ def overlaps(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFrame:
         picks.withColumn("hash", hash_or_row).join(known.distinct(), "hash", "left").where("span is not null or pick is null")
         .select("doc_id", "key", "n_words", "span", F.col("pick").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place")))
 
-    around = seeds.where("span is not null").groupBy("key").agg(F.collect_set(F.struct("span", "place")).alias("seeds"))
+    before_seed = F.element_at(F.lit([s - _run(s) for s in range(1, span + 1)]), F.col("span"))  # words of a span before its pick, at most
+    around = (
+        seeds.where("span is not null")
+        .groupBy("key").agg(F.collect_set(F.struct("span", "place", before_seed.alias("before"))).alias("seeds")))
 
     def spans_at(seed: Column) -> Column:
-        before = seed["span"] - F.floor((seed["span"] + 1) / 2).cast("int")
-        starts = F.sequence(F.greatest(seed["place"] - before, F.lit(0)), seed["place"])
+        starts = F.sequence(F.greatest(seed["place"] - seed["before"], F.lit(0)), seed["place"])
         return F.transform(starts, lambda s: F.struct(s.alias("start"), seed["span"].alias("span")))
 
     extended = (
         texts.select("key", "text").join(around, "key")
         .select("key", _words("text").alias("words"), F.array_distinct(F.flatten(F.transform("seeds", spans_at))).alias("at"))
-        .where("size(words) > 0")
         .select("key", F.explode(F.transform(
             "at", lambda x: F.struct(x["start"].alias("start"), F.array_join(F.slice("words", x["start"] + 1, x["span"]), " ").alias("words")))).alias("x"))
         .select("key", "x.start", "x.words"))
