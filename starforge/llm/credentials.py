@@ -26,7 +26,7 @@ STRONG = {
     "hex": (r"[0-9a-f]+", 0, 32),
 }
 WEAK = {
-    "value": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
+    "value": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}", 0, 20),
     "login": (r"""(?i)\b(?:user(?:_?name|_?id)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, 3),
     "endpoint": (r"(?i)\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}", 0, 4),
 }

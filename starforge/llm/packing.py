@@ -15,6 +15,7 @@ Pieces are numbered in order of length, and the number tells a piece its place.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -38,6 +39,8 @@ GROUPS = 64
 LARGE = 1 / 8
 #: Words whose tokens a task keeps at a time.
 MOST_KNOWN = 1 << 20
+#: Words given to the tokenizer at once; what it allocates grows with them.
+ENCODED = 4096
 PIECES = "doc_id long, row long, piece int, start long, length long, ids_crc32 long"
 
 _ALNUM = np.zeros(256, bool)
@@ -157,7 +160,6 @@ def plan(lengths: dict[int, int], capacity: int = TOKENS, groups: int = GROUPS)
 def load_tokenizer(file: bytes) -> Tokenizer:
     """A tokenizer that ignores case and white space and parts letters from punctuation; others are refused."""
     tokenizer = Tokenizer.from_buffer(file)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     whole, *parts = (tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word, (A", "word", ",", "(", "a"))
     if whole != sum(parts, []):
         raise ValueError("the tokenizer must ignore case and white space and part letters from punctuation")
@@ -188,6 +190,7 @@ class KnownWords:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.special = {token.content.encode(): i for i, token in tokenizer.get_added_tokens_decoder().items()}
         self._clear()
 
     def _clear(self) -> None:
@@ -202,7 +205,8 @@ class KnownWords:
             new[:] = True
         if new.any():
             words = [data[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            found = [x.ids for at in range(0, len(words), ENCODED)
+                     for x in self.tokenizer.encode_batch_fast(words[at : at + ENCODED], add_special_tokens=False)]
             size = np.fromiter(map(len, found), np.int64, len(found))
             at = np.searchsorted(self.hashes, hashes[new])
             self.hashes = np.insert(self.hashes, at, hashes[new])
@@ -213,9 +217,40 @@ class KnownWords:
         return self.begin[at], self.size[at]
 
 
+def _special(texts: Texts, tokens: dict[bytes, int]) -> list[tuple[int, int, int]]:
+    """Start, end and id of the special tokens that stand in the texts."""
+    data = texts.data.tobytes()
+    if not any(token in data for token in tokens):
+        return []
+    found = [(*m.span(), tokens[m[0]]) for m in re.finditer(b"|".join(map(re.escape, tokens)), data)]
+    row = lambda at: int(np.searchsorted(texts.offsets, at, "right"))
+    return [x for x in found if row(x[0]) == row(x[1] - 1)]
+
+
 def token_ids(texts: Texts, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, each followed by END, and where each text begins.
 
+    Special tokens in a text part it, and their ids take the place of the END between its parts.
+    """
+    special = _special(texts, known.special)
+    if not special:
+        return _token_ids(texts, known)
+    start, end, token = np.array(special).T
+    kept = np.ones(len(texts.data), bool)
+    for a, b in zip(start.tolist(), end.tolist()):
+        kept[a:b] = False
+    stops = np.concatenate([texts.offsets[1:], start])
+    ids = np.concatenate([np.full(len(texts.offsets) - 1, END), token])
+    order = np.argsort(stops, kind="stable")  # a text ends before the next one's first special token
+    left = np.concatenate([[0], np.cumsum(kept)])
+    out, begin = _token_ids(Texts(texts.data[kept], np.concatenate([[0], left[stops[order]]])), known)
+    out[begin[1:] - 1] = ids[order]
+    return out, begin[np.concatenate([[0], 1 + np.flatnonzero(order < len(texts.offsets) - 1)])]
+
+
+def _token_ids(texts: Texts, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
+    """As token_ids, for texts without special tokens.
+
     No token spans white space, so each different word is tokenized once.
     """
     texts = plainer(texts)

@@ -37,9 +37,8 @@ def test_mix_comes_near_its_targets_and_repeats_itself(documents, corpus):
 
 
 def test_every_token_has_one_place(documents, corpus):
-    rows = [*corpus, (107, "<|endoftext|> [SEP] x" * 3), (108, "y" * 50_000)]
+    rows = [*corpus, (107, "<|endoftext|> [SEP] x" * 3), (108, "y" * 50_000), (109, "a<|startoftext|>"), (110, "<|endoftext|>"), (111, "b<|endof"), (112, "text|>")]
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     want = []
     for i, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END], "<u4")
