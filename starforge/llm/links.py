@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.frames import saved
+from starforge.operators.groups import connected, roots
 
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
@@ -83,19 +84,6 @@ def _close_blocks(cut: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least row that each of ``size`` rows is connected with by the pairs (a, b)."""
-    root = np.arange(size)
-    while len(a):
-        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-        apart = low < high
-        a, b, low, high = a[apart], b[apart], low[apart], high[apart]
-        np.minimum.at(root, high, low)
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
 def compared(cut: DataFrame, reach: float, similar: Callable[[list, list | None], Pairs]) -> DataFrame:
     """Rows of key, links and root, for every row with links; a row may occur several times.
 
@@ -132,30 +120,8 @@ def compared(cut: DataFrame, reach: float, similar: Callable[[list, list | None]
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The connected group of every key in ``edges`` (key, root): rows of key and group, a key of the group.
-
-    In each step every key moves to the least key next to it, and edges follow.
-    Keys are hashes, so their order is random and the number of edges falls by
-    a constant factor a step, also along chains.
-    """
-    edges = saved(edges.where("key <> root").distinct())
-    moves = []
-    while not edges.isEmpty():
-        around = edges.unionByName(edges.select(F.col("root").alias("key"), F.col("key").alias("root")))
-        moved = saved(around.groupBy("key").agg(F.min("root").alias("to")).withColumn("to", F.least("key", "to")))
-        moves.append(moved)
-        ends = (
-            edges.join(moved.withColumnRenamed("to", "a"), "key")
-            .join(moved.select(F.col("key").alias("root"), F.col("to").alias("b")), "root")
-        )
-        edges = saved(ends.where("a <> b").select(F.greatest("a", "b").alias("key"), F.least("a", "b").alias("root")).distinct())
-    if not moves:
-        return edges.select("key", F.col("root").alias("group"))
-    groups = moves[0].withColumnRenamed("to", "group")
-    for moved in moves[1:]:
-        groups = groups.join(moved.withColumnRenamed("key", "group"), "group", "left").select(
-            "key", F.coalesce("to", "group").alias("group"))
-    return groups
+    """The connected group of every key in ``edges`` (key, root): rows of key and group, a key of the group."""
+    return connected(edges.where("key <> root").select("key", "root").distinct()).withColumnRenamed("id", "key")
 
 
 def classes(members: DataFrame, found: DataFrame) -> DataFrame:
