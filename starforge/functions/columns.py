@@ -45,22 +45,31 @@ def with_line_total(items: DataFrame, out: str = "line_total") -> DataFrame:
     return items.withColumn(out, net_line_amount())
 
 
+def is_passive(score: Column | str = "score", rules: Rules = DEFAULT_RULES) -> Column:
+    """The score lies in the passive band: between detractors and promoters, unless the rules narrow it."""
+    s = _col(score)
+    inside = (s > rules.detractor_max) & (s < rules.promoter_min)
+    if rules.passive_min is not None:
+        inside = inside & (s >= rules.passive_min)
+    return inside if rules.passive_max is None else inside & (s <= rules.passive_max)
+
+
 def nps_flags(score: Column | str = "score", rules: Rules = DEFAULT_RULES) -> list[Column]:
     """Independent 0/1 detractor, passive and promoter flags; a NULL score gives 0, 0, 0."""
     s = _col(score)
     det = F.when(s <= rules.detractor_max, 1).otherwise(0).alias("is_detractor")
-    pas = F.when((s > rules.detractor_max) & (s < rules.promoter_min), 1).otherwise(0).alias("is_passive")
+    pas = F.when(is_passive(s, rules), 1).otherwise(0).alias("is_passive")
     pro = F.when(s >= rules.promoter_min, 1).otherwise(0).alias("is_promoter")
     return [det, pas, pro]
 
 
 def nps_class(score: Column | str = "score", rules: Rules = DEFAULT_RULES) -> Column:
-    """'detractor', 'passive' or 'promoter'; NULL for a NULL score."""
+    """'detractor', 'passive' or 'promoter'; NULL for a NULL score and for one in no band."""
     s = _col(score)
     return (
         F.when(s <= rules.detractor_max, "detractor")
         .when(s >= rules.promoter_min, "promoter")
-        .when(s.isNotNull(), "passive")
+        .when(is_passive(s, rules), "passive")
     )
 
 

@@ -551,3 +551,52 @@ def store_sales(spark: SparkSession, folder: str) -> DataFrame:
     from starforge.plans import analytics
 
     return analytics.store_sales({**_src(spark, folder, *ORDER_SOURCES, *CHANNEL, *GEO), "store": _stores(spark, folder)})
+
+
+# ---------------------------------------------------------------- customers
+
+def sales_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by the traffic source that last brought the customer to the web shop."""
+    from starforge.plans import customers
+
+    return customers.sales_attribution(_src(spark, folder, *ORDER_SOURCES, "web_session"))
+
+
+def satisfaction_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Net Promoter Score by how long the customer's last delivery took."""
+    from starforge.plans import customers
+
+    return customers.satisfaction_by_delivery(_src(spark, folder, "nps_response", "shipment", "sales_order"))
+
+
+def customer_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every customer id, by shared emails and phones."""
+    from starforge.plans import customers
+
+    return customers.customer_identity(_src(spark, folder, "shopper"))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every buying customer."""
+    from starforge.plans import customers
+
+    return customers.customer_rfm_scores(_src(spark, folder, *ORDER_SOURCES))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs that orders contain together, with their lift."""
+    from starforge.plans import customers
+
+    return customers.products_bought_together(_src(spark, folder, *ORDER_SOURCES))
+
+
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's way from purchase through payment and shipping to delivery."""
+    from starforge.plans import customers
+
+    return customers.order_lifecycle(_src(spark, folder, "sales_order", "payment", "shipment"))
+
+
+def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven KPIs by quarter and sales channel, with all subtotals."""
+    return metrics.kpi_cube(_src(spark, folder, *CHANNEL, *ORDER_SOURCES, "payment", "shipment", "web_session", "nps_response"))

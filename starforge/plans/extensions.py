@@ -106,11 +106,10 @@ def payment_detail(src: Sources) -> DataFrame:
 def order_payment_balance(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per order: distinct payments, approved amount and the balance still owed.
 
-    Payments are first reduced to one row per payment id (repeated rows are
-    copies), then to one row per order, and only then joined to the orders.
+    Copies of a payment share its order, so payments are dealt out by order
+    once: for one row per payment id, one row per order, and the join.
     """
-    per_payment = src["payment"].groupBy("payment_id").agg(
-        F.first("order_id", ignorenulls=True).alias("order_id"),
+    per_payment = src["payment"].repartition("order_id").groupBy("order_id", "payment_id").agg(
         F.max(is_approved_payment("status", rules)).alias("approved"),
         F.first("amount", ignorenulls=True).alias("amount"),
     )

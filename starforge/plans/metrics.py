@@ -20,6 +20,7 @@ from starforge.functions.columns import (
     is_approved_payment,
     net_line_amount,
     nps_class,
+    with_line_total,
 )
 from starforge.functions.timestamps import date_key, lead_time_days, local_timestamp, month_key
 from starforge.operators.lookups import lookup_attributes
@@ -70,9 +71,9 @@ def included_order_totals(src: Sources, rules: Rules = DEFAULT_RULES, period: Pe
     return included_orders(src, rules, period).join(totals, "order_id", "inner")
 
 
-def _grouped(df: DataFrame, by: Sequence[str]):
-    """Group by order-header columns (``month_key`` is derived from the order date); no columns is one row."""
-    cols = [month_key("order_date").alias("month_key") if c == "month_key" else F.col(c) for c in by]
+def _grouped(df: DataFrame, by: Sequence[str], dated: str = "order_date"):
+    """Group by columns of a table (``month_key`` is derived from the column ``dated``); no columns is one row."""
+    cols = [month_key(dated).alias("month_key") if c == "month_key" else F.col(c) for c in by]
     return df.groupBy(*cols)
 
 
@@ -109,28 +110,34 @@ def kpi_average_ticket(src: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[
     return agg.select(*keys, "net_sales", "n_orders", _ratio(F.col("net_sales"), F.col("n_orders")).alias("avg_ticket"))
 
 
-def approved_payment_ids(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per approved payment id (repeated rows are copies), with amount and payment time."""
+def approved_payment_ids(src: Sources, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per approved payment id (repeated rows are copies), with amount, order, payment time and ``keep``."""
     p = src["payment"].where(is_approved_payment("status", rules))
-    return p.groupBy("payment_id").agg(
-        F.first("amount", ignorenulls=True).alias("amount"),
-        F.first("order_id", ignorenulls=True).alias("order_id"),
-        F.first("paid_at", ignorenulls=True).alias("paid_at"),
-    )
+    columns = dict.fromkeys(["amount", "order_id", "paid_at", *keep])
+    return p.groupBy("payment_id").agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
 
+def kpi_approved_payments(src: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[str] = (),
+                          period: Period = None) -> DataFrame:
+    """Number and total amount of approved payments, each payment id once.
 
-def kpi_approved_payments(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Number and total amount of approved payments, each payment id once."""
-    a = approved_payment_ids(src, rules)
-    return a.agg(
+    ``by`` names payment columns (or ``month_key``) to group on; ``period``
+    limits the payment date.
+    """
+    a = approved_payment_ids(src, rules, [c for c in by if c != "month_key"]).where(in_period("paid_at", period))
+    return _grouped(a, by, "paid_at").agg(
         F.count(F.lit(1)).alias("approved_payments"),
         F.sum("amount").cast(SUM_MONEY).alias("approved_amount"),
     )
 
 
-def kpi_shipping_cost(src: Sources) -> DataFrame:
-    """Shipment count and total cost (the order's shipping fee is a charge, not a cost)."""
-    return src["shipment"].agg(
+def kpi_shipping_cost(src: Sources, by: Sequence[str] = (), period: Period = None) -> DataFrame:
+    """Shipment count and total cost (the order's shipping fee is a charge, not a cost).
+
+    ``by`` names shipment columns (or ``month_key``) to group on; ``period``
+    limits the date of shipping.
+    """
+    return _grouped(src["shipment"].where(in_period("shipped_at", period)), by, "shipped_at").agg(
         F.count(F.lit(1)).alias("n_shipments"), F.sum("cost").cast(SUM_MONEY).alias("shipping_cost")
     )
 
@@ -143,11 +150,15 @@ def _nps_measures(rules: Rules) -> list[Column]:
     return [n.alias("n_responses"), pro.alias("promoters"), det.alias("detractors")]
 
 
-def kpi_nps(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Net Promoter Score: 100 x (promoters - detractors) / scored responses."""
-    agg = src["nps_response"].agg(*_nps_measures(rules))
+def kpi_nps(src: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[str] = (), period: Period = None) -> DataFrame:
+    """Net Promoter Score: 100 x (promoters - detractors) / scored responses.
+
+    ``by`` names response columns (or ``month_key``) to group on; ``period``
+    limits the date of the response.
+    """
+    agg = _grouped(src["nps_response"].where(in_period("responded_at", period)), by, "responded_at").agg(*_nps_measures(rules))
     return agg.select(
-        "n_responses", "promoters", "detractors",
+        *by, "n_responses", "promoters", "detractors",
         (F.lit(100.0) * _ratio(F.col("promoters") - F.col("detractors"), F.col("n_responses"))).alias("nps"),
     )
 
@@ -157,9 +168,13 @@ def identified_sessions(src: Sources) -> DataFrame:
     return src["web_session"].where(F.col("customer_id").isNotNull() & F.col("duration_seconds").isNotNull())
 
 
-def kpi_average_session_duration(src: Sources) -> DataFrame:
-    """Mean session duration of identified customers, in seconds."""
-    return identified_sessions(src).agg(
+def kpi_average_session_duration(src: Sources, by: Sequence[str] = (), period: Period = None) -> DataFrame:
+    """Mean session duration of identified customers, in seconds.
+
+    ``by`` names session columns (or ``month_key``) to group on; ``period``
+    limits the date on which sessions started.
+    """
+    return _grouped(identified_sessions(src).where(in_period("started_at", period)), by, "started_at").agg(
         F.count(F.lit(1)).alias("n_sessions"), F.avg(F.col("duration_seconds").cast("double")).alias("avg_duration_seconds")
     )
 
@@ -360,3 +375,76 @@ def kpi_scorecard(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.col("nps").cast("double").alias("nps"),
         F.col("avg_session_duration").cast("double").alias("avg_session_duration"),
     )
+
+
+CUBE_LEVELS = ("quarter_channel", "quarter", "channel", "total")
+
+
+def _quarter_key(text: str) -> Column:
+    day = local_timestamp(text)
+    return (F.year(day) * 10 + F.quarter(day)).cast("int").alias("quarter_key")
+
+
+def kpi_cube(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The seven KPIs by quarter and sales channel, with subtotals of each and a grand total.
+
+    Each fact is aggregated over all four levels in one pass, so distinct
+    counts, means and ratios come from the rows of their own group.  The
+    results, a few rows per quarter and channel, are then put side by side.
+    ``level`` tells a group without a date or channel from a subtotal.
+    """
+    def cube(df: DataFrame, **measures: Column) -> DataFrame:
+        return df.cube("quarter_key", "channel_code").agg(F.grouping_id().alias("level"), *[c.alias(m) for m, c in measures.items()])
+
+    channels = src["sales_channel"].select("channel_id", F.col("code").alias("channel_code"))
+    codes = lambda df: df.join(channels, "channel_id", "left")
+    orders = codes(src["sales_order"].select("order_id", "order_date", "customer_id", "status", "channel_id"))
+    of_order = orders.select("order_id", "channel_code")
+    totals = order_line_totals(src["sales_order_item"]).select("order_id", "net_sales", "n_lines")
+    sales = filter_included_sales(orders, "status", rules).join(totals, "order_id", "left")
+    net = F.sum("net_sales").cast(SUM_MONEY)
+    online = src["sales_channel"].where(F.upper("code") == rules.online_channel_code.upper()).agg(F.min_by("code", "channel_id")).scalar()
+    scored = src["nps_response"].where("score is not null")
+    balance = F.count_if(F.col("score") >= rules.promoter_min) - F.count_if(F.col("score") <= rules.detractor_max)
+    parts = [
+        cube(sales.select(_quarter_key("order_date"), "channel_code", "customer_id", "net_sales", "n_lines"),
+             net_sales=net, active_customers=F.count_distinct("customer_id"), avg_ticket=_ratio(net, F.count("n_lines"))),
+        cube(approved_payment_ids(src, rules).join(of_order, "order_id", "left").select(_quarter_key("paid_at"), "channel_code"),
+             approved_payments=F.count(F.lit(1))),
+        cube(src["shipment"].join(of_order, "order_id", "left").select(_quarter_key("shipped_at"), "channel_code", "cost"),
+             shipping_cost=F.sum("cost").cast(SUM_MONEY)),
+        cube(codes(scored).select(_quarter_key("responded_at"), "channel_code", "score"),
+             nps=F.lit(100.0) * _ratio(balance, F.count(F.lit(1)))),
+        cube(identified_sessions(src).select(_quarter_key("started_at"), online.alias("channel_code"), "duration_seconds"),
+             avg_session_duration=F.avg(F.col("duration_seconds").cast("double"))),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    level = F.element_at(F.lit(list(CUBE_LEVELS)), (F.col("level") + 1).cast("int")).alias("level")
+    counts = ("active_customers", "approved_payments")
+    measures = [F.coalesce(F.max(m), F.lit(0)).alias(m) if m in counts else F.max(m).alias(m) for m in SCORECARD_MEASURES]
+    groups = stacked.groupBy("level", "quarter_key", "channel_code").agg(*measures)
+    # an empty table has a grand total of its own, without any rows behind it
+    held = F.col("active_customers") + F.col("approved_payments") > 0
+    some = F.coalesce(*[F.col(m).cast("string") for m in SCORECARD_MEASURES if m not in counts]).isNotNull()
+    return groups.where((F.col("level") < 3) | held | some).select(level, "quarter_key", "channel_code", *SCORECARD_MEASURES)
+
+
+def monthly_sales_and_classes(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per month: net sales and survey responses by class, under the given rules.
+
+    A ``line_total`` that the order lines bring along is taken as it is, empty
+    ones included.  ``unclassified`` counts responses without a score or with
+    one in no band.
+    """
+    lines = with_line_total(src["sales_order_item"]).groupBy("order_id").agg(F.sum("line_total").alias("net"))
+    sales = included_orders(src, rules).join(lines, "order_id").groupBy(month_key("order_date").alias("month_key")).agg(
+        F.sum("net").cast(SUM_MONEY).alias("net_sales"))
+    kinds = {"detractors": "detractor", "passives": "passive", "promoters": "promoter"}
+    classes = src["nps_response"].select(month_key("responded_at").alias("month_key"), nps_class("score", rules).alias("kind"))
+    answers = classes.groupBy("month_key").agg(
+        *[F.count_if(F.col("kind") == k).alias(n) for n, k in kinds.items()], F.count_if(F.col("kind").isNull()).alias("unclassified"))
+    counts = [*kinds, "unclassified"]
+    return sales.unionByName(answers, allowMissingColumns=True).groupBy("month_key").agg(
+        F.max("net_sales").alias("net_sales"), *[F.coalesce(F.max(n), F.lit(0)).alias(n) for n in counts])

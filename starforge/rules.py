@@ -13,7 +13,9 @@ class Rules:
     exactly (case and spaces matter).  ``approved_statuses`` are compared after
     trimming and upper-casing, since payment systems spell approval several
     ways.  A survey score up to ``detractor_max`` is a detractor, from
-    ``promoter_min`` a promoter, and in between a passive.  Web sessions belong
+    ``promoter_min`` a promoter, and from ``passive_min`` to ``passive_max`` a
+    passive, by default all scores in between.  Scores in no band are left
+    unclassified.  Web sessions belong
     to the channel whose upper-cased code is ``online_channel_code``.
     """
 
@@ -21,6 +23,8 @@ class Rules:
     approved_statuses: tuple[str, ...] = ("APPROVED", "APROBADO")
     detractor_max: int = 6
     promoter_min: int = 9
+    passive_min: int | None = None
+    passive_max: int | None = None
     online_channel_code: str = "ONLINE"
     top_n: int = 10
 
