@@ -1,7 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw sources.
 
 Every job reads only the sources it needs, with their declared schemas, and
-returns a lazy DataFrame; nothing is collected.  These are the entry points a
+returns a DataFrame.  Queries are lazy.  Builds, merges and streams write their
+tables first, and jobs that number, rank or group whole tables keep
+intermediate results in the checkpoint folder.  These are the entry points a
 scheduler or notebook calls; the building blocks live in ``starforge.plans``.
 """
 
@@ -24,11 +26,6 @@ def _src(spark: SparkSession, folder: str, *names: str):
     return io.read_sources(spark, folder, names)
 
 
-def _stores(spark: SparkSession, folder: str) -> DataFrame:
-    # the store master is no source of the warehouse build, so it may be missing there
-    return spark.read.parquet(f"{folder.rstrip('/')}/store.parquet").select("store_id", "name", "address_id")
-
-
 def _prepare(spark: SparkSession) -> None:
     # keys are numbered through a reliable checkpoint
     from starforge.operators.keys import checkpoint_dir
@@ -71,7 +68,7 @@ def dim_address(spark: SparkSession, folder: str) -> DataFrame:
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stores with the province key of their address."""
     _prepare(spark)
-    return dims.dim_store({**_src(spark, folder, *GEO), "store": _stores(spark, folder)})
+    return dims.dim_store(_src(spark, folder, *GEO, "store"))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,77 +313,90 @@ def dq_value_domain(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_value_domain(_src(spark, folder, "nps_response", "sales_order_item", "payment", "shipment"))
 
 
-def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation report of the sources; rows with bad timestamps or scores go to a quarantine table."""
+def validate_sources(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Validation report of the sources.
+
+    Rows with bad timestamps or scores are written to the table ``quarantine``,
+    by default a new run of ``quarantine`` in the warehouse folder.
+    """
     from starforge.plans import quality, warehouse
 
     src = _src(spark, folder, *quality.VALIDATION_DUPLICATE_TABLES)
-    target = f"{warehouse_root(spark)}/quarantine/{warehouse.new_run_folder('').rsplit('/', 1)[-1]}"
-    io.write_table(quality.quarantine_rows(src), target)
+    io.write_table(quality.quarantine_rows(src), quarantine or warehouse.new_run(warehouse_root(spark)).path("quarantine"))
     return quality.validate_sources(src)
 
 
 # ------------------------------------------------------------------- build
 
+#: Some survey responses have no score, so they have none of the three flags.
+ACCEPTED_FAILURES = ("flags_exclusive",)
+DATABASE = "starforge"
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Where builds write: ``starforge.warehouse.dir`` if set, else a folder under the checkpoint folder."""
+    """Where builds write: ``starforge.warehouse.dir``; in local mode, by default, a folder under the checkpoint folder."""
     from starforge.operators.keys import checkpoint_dir
 
     configured = spark.conf.get("starforge.warehouse.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set starforge.warehouse.dir to the folder that holds the warehouse")
     return configured or f"{checkpoint_dir(spark).rstrip('/')}/starforge-warehouse"
 
 
-def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the six dimensions to a new run folder; row counts of the written tables."""
+def _build(spark: SparkSession, folder: str, database: str | None = None):
+    from starforge.plans import warehouse
+
+    _prepare(spark)
+    return warehouse.build_warehouse(spark, folder, warehouse_root(spark), ACCEPTED_FAILURES, database)
+
+
+def build_dimensions(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """Write the six dimensions of the delivered sources to ``run``, by default a new one; their row counts."""
     from starforge.plans import warehouse
 
     _prepare(spark)
-    return warehouse.build_dimensions(spark, io.read_sources(spark, folder), warehouse.new_run_folder(warehouse_root(spark)))
+    return warehouse.build_dimensions(spark, io.read_sources(spark, folder), run or warehouse.new_run(warehouse_root(spark)))
 
 
-def build_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write dimensions, then the six facts from the written dimensions; row counts of the facts."""
+def build_facts(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """Write the six facts from the dimensions stored in ``run``; without one, the dimensions are built first."""
     from starforge.plans import warehouse
 
     _prepare(spark)
     src = io.read_sources(spark, folder)
-    run = warehouse.new_run_folder(warehouse_root(spark))
-    warehouse.build_dimensions(spark, src, run)
+    if run is None:
+        run = warehouse.new_run(warehouse_root(spark))
+        warehouse.build_dimensions(spark, src, run)
     return warehouse.build_facts(spark, src, run)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh of the star; row counts of the twelve written tables."""
+    """Full refresh of the star, published if its checks allow; row counts of the thirteen written tables."""
     from starforge.plans import warehouse
 
-    _prepare(spark)
-    return warehouse.build_warehouse(spark, folder, warehouse_root(spark)).counts
+    return warehouse.written_counts(spark, _build(spark, folder, DATABASE))
 
 
-def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read per source and written per table in a full build."""
+def row_count_audit(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """Rows read per source and written per table in the build ``run``, by default a new one."""
     from starforge.plans import warehouse
 
-    _prepare(spark)
-    return warehouse.build_warehouse(spark, folder, warehouse_root(spark)).audit
+    return warehouse.row_count_audit(spark, folder, run or _build(spark, folder))
 
 
-def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The post-build check report over the tables of a full build."""
+def dq_suite(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """The check report of the build ``run``, by default a new one."""
     from starforge.plans import warehouse
 
-    _prepare(spark)
-    return warehouse.build_warehouse(spark, folder, warehouse_root(spark)).report
+    return warehouse.checks(spark, run or _build(spark, folder))
 
 
-def publish_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Build, then register the twelve tables for SQL in database ``starforge``; counts through SQL."""
+def publish_star(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """Publish the build ``run``, by default a new one, for SQL in database ``starforge``; counts through SQL."""
     from starforge.plans import warehouse
 
-    _prepare(spark)
-    root = warehouse_root(spark)
-    result = warehouse.build_warehouse(spark, folder, root)
-    return warehouse.publish_star(spark, result.run, "starforge", f"{root}/catalog")
+    warehouse.publish(spark, run or _build(spark, folder), DATABASE, ACCEPTED_FAILURES)
+    return warehouse.published_counts(spark, DATABASE)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -550,7 +560,7 @@ def store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales and orders of each store, with its name and province."""
     from starforge.plans import analytics
 
-    return analytics.store_sales({**_src(spark, folder, *ORDER_SOURCES, *CHANNEL, *GEO), "store": _stores(spark, folder)})
+    return analytics.store_sales(_src(spark, folder, *ORDER_SOURCES, *CHANNEL, *GEO, "store"))
 
 
 # ---------------------------------------------------------------- customers

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.functions.columns import is_included_sale, row_sum
 from starforge.functions.timestamps import local_timestamp
 from starforge.operators import quality as q
-from starforge.sources.schemas import SOURCE_NAMES, TIMESTAMP_COLUMNS, source_schema
+from starforge.sources.schemas import TIMESTAMP_COLUMNS, source_schema
 
 Sources = Mapping[str, DataFrame]
 
@@ -48,8 +48,8 @@ VALUE_RULES = (
     ("shipment", "cost", ">= 0", lambda c: c < 0),
 )
 
-OUTPUT_TABLES = ("dim_calendar", "dim_channel", "dim_province", "dim_address", "dim_product", "dim_customer",
-                 "fact_sales_order", "fact_sales_order_item", "fact_payment", "fact_shipment", "fact_web_session",
+OUTPUT_TABLES = ("dim_calendar", "dim_channel", "dim_province", "dim_address", "dim_store", "dim_product",
+                 "dim_customer", "fact_sales_order", "fact_sales_order_item", "fact_payment", "fact_shipment", "fact_web_session",
                  "fact_nps_response")
 
 
@@ -173,13 +173,13 @@ def dq_suite(built: Mapping[str, DataFrame]) -> DataFrame:
     return q._stack(parts)
 
 
-def enforce(report: DataFrame) -> None:
-    """Raise ``QualityGateError`` listing the failed checks of a (small) report."""
-    failed = report.where(~F.col("passed")).collect()
-    if failed:
-        names = ", ".join(f"{r['check']}:{r['table']}={r['observed']}" for r in failed)
-        raise QualityGateError(f"quality checks failed: {names}")
+def failed_checks(report: DataFrame, accepted: Collection[str] = ()) -> list[str]:
+    """The failed checks of a (small) report as text, without those accepted by name."""
+    failed = report.where(~F.col("passed") & ~F.col("check").isin(*accepted)).collect()
+    return [f"{r['check']}:{r['table']}={r['observed']}" for r in failed]
 
 
-def source_names() -> tuple[str, ...]:
-    return SOURCE_NAMES
+def enforce(report: DataFrame, accepted: Collection[str] = ()) -> None:
+    """Raise ``QualityGateError`` if a check failed that is not accepted."""
+    if failed := failed_checks(report, accepted):
+        raise QualityGateError(f"quality checks failed: {', '.join(failed)}")

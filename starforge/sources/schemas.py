@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw retail sources, with their keys.
+"""Declared schemas of the raw retail sources.
 
 Timestamps stay text until a function parses them, because the calendar needs
 the date as written and durations need the UTC instant.  Money is
@@ -52,37 +52,9 @@ SOURCE_DDL: dict[str, str] = {
 
 SOURCE_NAMES: tuple[str, ...] = tuple(SOURCE_DDL)
 
-# Documented key of each source (the columns that should identify a row).
-SOURCE_KEYS: dict[str, tuple[str, ...]] = {
-    "sales_channel": ("channel_id",),
-    "province": ("province_id",),
-    "product_category": ("category_id",),
-    "product": ("product_id",),
-    "shopper": ("customer_id",),
-    "address": ("address_id",),
-    "sales_order": ("order_id",),
-    "sales_order_item": ("order_item_id",),
-    "payment": ("payment_id",),
-    "shipment": ("shipment_id",),
-    "web_session": ("session_id",),
-    "nps_response": ("nps_id",),
-}
-
-# Columns that must be present for a row to be usable.
-CRITICAL_COLUMNS: dict[str, tuple[str, ...]] = {
-    "sales_channel": ("channel_id", "code"),
-    "province": ("province_id", "name"),
-    "product_category": ("category_id", "name"),
-    "product": ("product_id", "sku"),
-    "shopper": ("customer_id",),
-    "address": ("address_id",),
-    "sales_order": ("order_id", "order_date", "channel_id", "status"),
-    "sales_order_item": ("order_item_id", "order_id", "product_id", "quantity", "unit_price"),
-    "payment": ("payment_id", "order_id", "status", "amount"),
-    "shipment": ("shipment_id", "order_id", "shipped_at"),
-    "web_session": ("session_id", "started_at"),
-    "nps_response": ("nps_id", "responded_at", "score"),
-}
+# The store master, which only a full build and queries about stores read.
+SOURCE_DDL["store"] = "store_id bigint, name string, address_id bigint"
+ALL_SOURCES: tuple[str, ...] = tuple(SOURCE_DDL)
 
 # Text columns holding event times, which must parse as ISO 8601.
 TIMESTAMP_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -95,24 +67,6 @@ TIMESTAMP_COLUMNS: dict[str, tuple[str, ...]] = {
     "nps_response": ("responded_at",),
 }
 
-# Foreign keys: (child table, child column, parent table, parent column).
-RELATIONS: tuple[tuple[str, str, str, str], ...] = (
-    ("product", "category_id", "product_category", "category_id"),
-    ("product_category", "parent_id", "product_category", "category_id"),
-    ("shopper", "address_id", "address", "address_id"),
-    ("address", "province_id", "province", "province_id"),
-    ("sales_order", "channel_id", "sales_channel", "channel_id"),
-    ("sales_order", "customer_id", "shopper", "customer_id"),
-    ("sales_order", "shipping_address_id", "address", "address_id"),
-    ("sales_order_item", "order_id", "sales_order", "order_id"),
-    ("sales_order_item", "product_id", "product", "product_id"),
-    ("payment", "order_id", "sales_order", "order_id"),
-    ("shipment", "order_id", "sales_order", "order_id"),
-    ("web_session", "customer_id", "shopper", "customer_id"),
-    ("nps_response", "channel_id", "sales_channel", "channel_id"),
-    ("nps_response", "customer_id", "shopper", "customer_id"),
-)
-
 
 def source_schema(name: str) -> StructType:
     """The declared ``StructType`` of a raw source."""

@@ -37,12 +37,12 @@ def test_sales_status_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_period_read_prunes_month_partitions(spark, sf0001, tmp_path):
-    result = warehouse.build_warehouse(spark, sf0001, str(tmp_path / "wh"))
-    df = warehouse.read_fact_period(spark, result.run, "fact_sales_order", 20240301, 20240331)
+    run = warehouse.build_warehouse(spark, sf0001, str(tmp_path / "wh"))
+    df = warehouse.read_fact_period(spark, run, "fact_sales_order", 20240301, 20240331)
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "month_key" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert df.where("date_sk < 20240301 or date_sk > 20240331").count() == 0
-    whole = warehouse.read_table(spark, result.run, "fact_sales_order")
+    whole = warehouse.read_table(spark, run, "fact_sales_order")
     assert df.count() == whole.where("date_sk between 20240301 and 20240331").count()
 
 

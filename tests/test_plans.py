@@ -152,17 +152,26 @@ def test_dq_suite_reports_failures(spark):
         quality.enforce(quality.dq_suite(star))
 
 
-def test_build_is_repeatable(spark, tmp_path):
-    folder = os.path.join(data_dir(), "sf0.001")
-    a = warehouse.build_warehouse(spark, folder, str(tmp_path / "a"))
-    b = warehouse.build_warehouse(spark, folder, str(tmp_path / "b"))
-    assert sorted(map(tuple, a.counts.collect())) == sorted(map(tuple, b.counts.collect()))
-    for name in ("dim_customer", "fact_sales_order"):
-        ra = sorted(map(str, warehouse.read_table(spark, a.run, name).collect()))
-        rb = sorted(map(str, warehouse.read_table(spark, b.run, name).collect()))
-        assert ra == rb
-    counts = {r["table"]: r["n_rows"] for r in a.counts.collect()}
+def test_builds_repeat_and_are_published_together(spark, tmp_path):
+    folder, root = os.path.join(data_dir(), "sf0.001"), str(tmp_path / "warehouse")
+    a, b = (warehouse.build_warehouse(spark, folder, root, ("flags_exclusive",)) for _ in range(2))
+    counts = {r["table"]: r["n_rows"] for r in warehouse.written_counts(spark, a).collect()}
+    assert len(counts) == 13 and counts == {r["table"]: r["n_rows"] for r in warehouse.written_counts(spark, b).collect()}
+    for name in ("dim_customer", "dim_store", "fact_sales_order"):
+        assert sorted(map(str, warehouse.read_table(spark, a, name).collect())) == sorted(map(str, warehouse.read_table(spark, b, name).collect()))
     assert counts["fact_sales_order_item"] == jobs.fact_sales_order_item(spark, folder).count()
+    assert warehouse.run_status(spark, a) == "accepted"
+
+    warehouse.publish(spark, a, "shop_test", ("flags_exclusive",))
+    assert {r["table"]: r["n_rows"] for r in warehouse.published_counts(spark, "shop_test").collect()} == counts
+    shown = spark.table("shop_test.fact_payment")
+    assert "run" not in shown.columns and f"= {a.id})" in shown._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(quality.QualityGateError):
+        warehouse.publish(spark, b, "shop_test")
+    assert spark.table("shop_test.published_run").first()["run"] == a.id
+    warehouse.publish(spark, b, "shop_test", ("flags_exclusive",))
+    assert spark.table("shop_test.published_run").first()["run"] == b.id
+    assert {r["table"]: r["n_rows"] for r in warehouse.published_counts(spark, "shop_test").collect()} == counts
 
 
 def test_missing_source_fails(spark, tmp_path):
