@@ -542,11 +542,7 @@ def nps_latest_answer(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{warehouse_root(spark)}/nps_answers/{uuid.uuid4().hex}"
     query = answers.run_answer_stream(spark, folder, root, available_now=True)
     query.awaitTermination()
-    table = answers.current_answers(spark, root)
-    if table is None:
-        return spark.createDataFrame([], "nps_id bigint, responded_at timestamp_ntz, channel_id bigint, "
-                                         "customer_id bigint, score int")
-    return table.select(*answers.ANSWER_COLUMNS)
+    return answers.current_answers(spark, root)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,6 @@ trimmed, dropped or deduplicated on read.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +43,8 @@ def _source_path(folder: str, name: str, fmt: str) -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -96,7 +95,7 @@ def csv_scan(
 def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw source with its declared schema; an absent source is an error."""
     path = _source_path(folder, name, fmt)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         raise MissingSourceError(f"source {name!r} not found at {path}")
     schema = source_schema(name)
     if fmt == "csv":
@@ -158,42 +157,3 @@ def write_table(
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
     writer.save(path)
-
-
-def table_path(root: str, name: str) -> str:
-    """Location of a warehouse table under a root folder."""
-    return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a fresh temporary name, then rename over the target."""
-    jvm = spark.sparkContext._jvm
-    target, fs = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(tmp, target, overwrite)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """First line of a small text file, or None when it does not exist."""
-    target, fs = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return line

@@ -1,51 +1,26 @@
-"""Daily web activity maintained from a stream of session rows.
+"""Daily web activity, kept up to date from a stream of session rows.
 
-Sessions arrive as rows that may be resent (exact repeats), updated (the same
-session id with a longer duration) or late by any amount.  Each micro-batch
-appends its rows, cut to the columns the totals need, to a session log
-partitioned by month of the session's day, under a folder named by the batch
-id: a replayed batch rewrites its own folder instead of adding to the log.
-The day totals of every month the batch touched are then recomputed from that
-month's log alone: rows are reduced to one per session (largest duration),
-so a resent or updated row can never count twice, and a late session simply
-lands in its own month.  Both steps are JVM-side aggregates; no state store or
-Python function is involved.
+Sessions arrive as rows that may be resent, updated (the same session id with
+a longer duration) or late by any amount.  Each micro-batch is merged into a
+table with one row per session: its earliest day, its customers and its longest
+duration.  These do not depend on the order of arrival and do not change when
+rows come again, so a replayed batch is harmless, and a session whose rows lie
+in two months still counts once.  Session ids rise over time, so a batch
+rewrites few partitions of the table.
 
-Every ``compact_every``-th batch also compacts the months it touched: their
-log (the previous compacted base plus the batches logged since) is reduced to
-one row per session and written as a new version folder; a manifest naming,
-per month, that folder and the last batch id it covers is written under a
-fresh name and the ``CURRENT`` pointer is then replaced.  Later recomputes
-read the base plus only the batch folders after it, so the work of a batch
-stays bounded by the sessions of its months, not by how often they were
-resent.  The per-session reduction (earliest day, largest customer id,
-largest duration) is associative and idempotent, so reducing a base together
-with rows it already covers changes nothing: a batch replayed after a crash
-between compaction and commit is harmless.  Batch folders covered by a base
-and versions no longer named by the manifest stay on storage until an
-operator removes them.
-
-The query checkpoint (source offsets) lives under the output folder, so a
-stopped query resumes with the next unprocessed files.
+Daily activity is an aggregate of that table and always current.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import date_key
-from starforge.sources.io import read_text, write_text_atomic
+from starforge.operators.merge import SPAN, merge, stored
 from starforge.sources.schemas import source_schema
 
-MONTH = "month"
-BATCH = "batch_id"
-LOG_COLUMNS = ("session_id", "date_sk", "customer_id", "duration_seconds")
-DEFAULT_COMPACT_EVERY = 8
-DAILY_SCHEMA = "date_sk int, n_sessions bigint, n_users bigint, total_duration_seconds bigint"
+SESSIONS = "session_id bigint, date_sk int, customers array<bigint>, duration_seconds int"
 
 
 def session_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,116 +34,31 @@ def session_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(f"{folder.rstrip('/')}/web_session*")
 
 
-def _month_of(day: Column) -> Column:
-    return F.coalesce((day / 100).cast("int"), F.lit(-1))
-
-
-def log_rows(sessions: DataFrame) -> DataFrame:
-    """Session rows as logged: id, day as written, customer, duration and the month partition (-1 if no day)."""
-    d = date_key("started_at")
-    return sessions.select(
-        "session_id", d.alias("date_sk"), "customer_id", "duration_seconds", _month_of(d).alias(MONTH),
-    )
-
-
-def sessions_of(log: DataFrame) -> DataFrame:
-    """One row per session id: its day, its customer and its largest duration (NULL if none reported)."""
-    return log.groupBy("session_id").agg(
-        F.min("date_sk").alias("date_sk"),
-        F.max("customer_id").alias("customer_id"),
-        F.max("duration_seconds").alias("duration_seconds"),
-    )
-
-
-def daily_totals(sessions: DataFrame) -> DataFrame:
-    """Day totals: sessions, distinct identified users, summed durations (NULL when none reported)."""
-    return sessions.groupBy("date_sk").agg(
-        F.count(F.lit(1)).alias("n_sessions"),
-        F.count_distinct("customer_id").alias("n_users"),
-        F.sum("duration_seconds").cast("bigint").alias("total_duration_seconds"),
-    )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
+def merge_sessions(rows: DataFrame, root: str, batch: int, span: int = SPAN) -> DataFrame:
+    """Merge raw session rows into the session table under ``root`` as batch number ``batch``."""
+    customers = F.filter(F.array("customer_id"), lambda c: c.isNotNull())
+    delivery = rows.select("session_id", date_key("started_at").alias("date_sk"), customers.alias("customers"), "duration_seconds")
+    combine = {"date_sk": F.min("date_sk"), "duration_seconds": F.max("duration_seconds"),
+               "customers": F.array_distinct(F.flatten(F.collect_set("customers")))}
+    return merge(delivery, f"{root}/sessions", f"{root}/batches/{batch}", "session_id", span, combine=combine)
 
-def compaction_manifest(spark: SparkSession, root: str) -> dict[str, dict]:
-    """Per month (as text): the folder of its compacted base and the last batch id the base covers."""
-    pointer = read_text(spark, f"{root.rstrip('/')}/compacted/CURRENT")
-    if not pointer:
-        return {}
-    return json.loads(read_text(spark, pointer) or "{}")
 
-
-def month_history(spark: SparkSession, root: str, months: list[int]) -> DataFrame:
-    """Logged rows of ``months``: each month's compacted base plus the batch folders logged after it."""
-    root = root.rstrip("/")
-    log_path = f"{root}/log"
-    manifest = {int(m): v for m, v in compaction_manifest(spark, root).items() if int(m) in months}
-    log = spark.read.option("basePath", log_path).parquet(log_path).where(F.col(MONTH).isin(months))
-    if not manifest:
-        return log.select(*LOG_COLUMNS, MONTH)
-    covered = F.create_map(*[x for m, v in sorted(manifest.items()) for x in (F.lit(m), F.lit(v["through"]))])
-    # references only partition columns, so it prunes the covered batch folders before any file is read
-    newer = log.where(F.col(BATCH) > F.coalesce(F.try_element_at(covered, F.col(MONTH)), F.lit(-1)))
-    base = spark.read.parquet(*[v["path"] for v in manifest.values()]).select(*LOG_COLUMNS)
-    return newer.select(*LOG_COLUMNS, MONTH).unionByName(base.withColumn(MONTH, _month_of(F.col("date_sk"))))
-
-
-def compact_months(spark: SparkSession, root: str, months: list[int], through: int) -> None:
-    """Reduce the log of ``months`` to one row per session as a new base covering batches up to ``through``."""
-    root = root.rstrip("/")
-    version = f"{root}/compacted/versions/{uuid.uuid4().hex}"
-    sessions = sessions_of(month_history(spark, root, months)).withColumn(MONTH, _month_of(F.col("date_sk")))
-    sessions.repartition(MONTH).write.partitionBy(MONTH).parquet(version)
-    manifest = compaction_manifest(spark, root)
-    for m in months:
-        manifest[str(m)] = {"path": f"{version}/{MONTH}={m}", "through": through}
-    manifest_path = f"{root}/compacted/manifests/{uuid.uuid4().hex}.json"
-    write_text_atomic(spark, manifest_path, json.dumps(manifest, sort_keys=True))
-    write_text_atomic(spark, f"{root}/compacted/CURRENT", manifest_path)
+def read_online_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: sessions, distinct identified users and summed durations (NULL when none is reported)."""
+    sessions = stored(spark, f"{root}/sessions", SESSIONS)
+    # a session has a row for each further customer, which counts towards the users only
+    rows = sessions.select("date_sk", "duration_seconds", F.posexplode_outer("customers").alias("at", "customer_id"))
+    first = F.coalesce("at", F.lit(0)) == 0
+    return rows.groupBy("date_sk").agg(
+        F.count_if(first).alias("n_sessions"), F.count_distinct("customer_id").alias("n_users"),
+        F.sum(F.when(first, F.col("duration_seconds"))).cast("bigint").alias("total_duration_seconds"))
 
 
 def run_online_activity(spark: SparkSession, folder: str, root: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, compact_every: int = DEFAULT_COMPACT_EVERY):
-    """Start (or resume) the stream; the session log goes to ``root/log``, day totals to ``root/daily``.
-
-    Returns the started query.  With ``available_now`` it processes what is
-    there and stops.  Every ``compact_every``-th batch compacts the months it
-    touched.
-    """
-    if compact_every < 1:
-        raise ValueError(f"compact_every must be at least 1, got {compact_every}")
-    root = root.rstrip("/")
-    log_path, daily_path = f"{root}/log", f"{root}/daily"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{log_path}/{BATCH}={batch_id}"
-        batch.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(batch_path)
-        # months touched by the batch: bounded by the calendar, so a short list
-        months = [r[0] for r in spark.read.parquet(batch_path).select(MONTH).distinct().collect()]
-        if not months:
-            return
-        if (batch_id + 1) % compact_every == 0:
-            compact_months(spark, root, months, batch_id)
-        daily = daily_totals(sessions_of(month_history(spark, root, months))).withColumn(
-            MONTH, _month_of(F.col("date_sk"))
-        )
-        (daily.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(daily_path))
-
-    writer = (log_rows(session_stream(spark, folder, max_files_per_trigger)).writeStream
-              .foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint"))
+                        max_files_per_trigger: int | None = None):
+    """Stream the ``web_session`` source of ``folder`` into the session table; returns the started query."""
+    stream = session_stream(spark, folder, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: merge_sessions(rows, root, batch) and None)
+    writer = writer.option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def read_online_activity(spark: SparkSession, root: str) -> DataFrame:
-    """The day totals table as it stands."""
-    path = f"{root}/daily"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    return spark.read.parquet(path).select("date_sk", "n_sessions", "n_users", "total_duration_seconds")

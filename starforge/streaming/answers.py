@@ -1,37 +1,20 @@
-"""Current survey answer per survey id, kept by upserting new responses.
-
-The answer table holds one row per ``nps_id``.  A merge stacks the current
-table and the new responses and keeps, per id, the row that sorts last by:
-latest UTC response instant (invalid times lose), then larger score, then
-smaller channel id, then smaller customer id, nulls losing at each step.  The
-choice is a ``max_by`` aggregate, so it is partial-aggregated before the
-shuffle and does not depend on arrival order: merging the same input again,
-or in another order, gives the same table.
-
-The table is stored in buckets of consecutive ids (``nps_id`` divided by
-``bucket_width``).  A merge rewrites only the buckets its input touches: new
-answers carry recent ids, so a batch usually touches the last few buckets.
-The touched buckets go to a new version folder, a manifest (one JSON line
-naming the folder of every bucket) is written under a fresh name, and the
-``CURRENT`` pointer file is then replaced, so readers see either the old or
-the new table, never a mix.  Responses can come from a batch DataFrame or
-from a stream (``foreachBatch``); a replayed micro-batch merges rows that are
-already in, which changes nothing.
+"""Current survey answers, kept up to date from a stream of responses.
+
+Each micro-batch is merged into a table with one row per survey id.  The latest
+answer wins whatever the order of arrival, and a batch that is replayed after
+a stop changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import utc_timestamp
-from starforge.sources.io import read_text, write_text_atomic
+from starforge.operators.merge import SPAN, merge, stored
 from starforge.sources.schemas import source_schema
 
-ANSWER_COLUMNS = ("nps_id", "responded_at", "channel_id", "customer_id", "score")
+ANSWERS = "nps_id bigint, responded_at timestamp_ntz, channel_id bigint, customer_id bigint, score int"
 
 
 def answers_from_responses(responses: DataFrame) -> DataFrame:
@@ -41,76 +24,32 @@ def answers_from_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> Column:
-    def present_first(c: str) -> Column:
-        return F.col(c).isNotNull()
-
-    return F.struct(
-        present_first("responded_at"), F.col("responded_at"),
-        present_first("score"), F.col("score"),
-        present_first("channel_id"), -F.col("channel_id"),
-        present_first("customer_id"), -F.col("customer_id"),
-    )
+def latest() -> Column:
+    """Greater for the answer that wins: the latest, then the higher score, then smaller ids, always before missing values."""
+    keys = {"responded_at": F.col("responded_at"), "score": F.col("score"), "channel_id": -F.col("channel_id"), "customer_id": -F.col("customer_id")}
+    return F.struct(*[x for c, key in keys.items() for x in (F.col(c).isNotNull(), key)])
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:
     """One row per survey id: the winning answer among the given rows."""
-    best = F.max_by(F.struct(*[F.col(c) for c in ANSWER_COLUMNS[1:]]), _winner_order())
-    return answers.groupBy("nps_id").agg(best.alias("__a")).select("nps_id", "__a.*")
-
-
-BUCKET = "bucket"
-DEFAULT_BUCKET_WIDTH = 1 << 16
-
-
-def _manifest(spark: SparkSession, root: str) -> dict[str, str]:
-    pointer = read_text(spark, f"{root.rstrip('/')}/CURRENT")
-    if not pointer:
-        return {}
-    return json.loads(read_text(spark, pointer) or "{}")
-
-
-def current_answers(spark: SparkSession, root: str) -> DataFrame | None:
-    """The published answer table under ``root``, or None before the first merge."""
-    folders = list(_manifest(spark, root).values())
-    if not folders:
-        return None
-    return spark.read.parquet(*folders).select(*ANSWER_COLUMNS)
-
-
-def merge_answers(spark: SparkSession, responses: DataFrame, root: str,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> str:
-    """Upsert raw survey rows into the answer table under ``root``; returns the new version folder."""
-    root = root.rstrip("/")
-    bucket = F.floor(F.col("nps_id") / F.lit(bucket_width)).cast("bigint")
-    incoming = answers_from_responses(responses).withColumn(BUCKET, bucket)
-    # the buckets a batch touches: one per id range it covers, a short list
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    manifest = _manifest(spark, root)
-    version = f"{root}/versions/{uuid.uuid4().hex}"
-    if not touched:
-        return version
-    kept = [manifest[str(b)] for b in touched if str(b) in manifest]
-    combined = incoming
-    if kept:
-        combined = spark.read.parquet(*kept).select(*ANSWER_COLUMNS).withColumn(BUCKET, bucket).unionByName(incoming)
-    latest = latest_answers(combined.drop(BUCKET)).withColumn(BUCKET, bucket)
-    latest.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(version)
-    for b in touched:
-        manifest[str(b)] = f"{version}/{BUCKET}={b}"
-    manifest_path = f"{root}/manifests/{uuid.uuid4().hex}.json"
-    write_text_atomic(spark, manifest_path, json.dumps(manifest, sort_keys=True))
-    write_text_atomic(spark, f"{root}/CURRENT", manifest_path)
-    return version
+    rest = F.struct("responded_at", "channel_id", "customer_id", "score")
+    return answers.groupBy("nps_id").agg(F.max_by(rest, latest()).alias("answer")).select("nps_id", "answer.*")
+
+
+def merge_answers(responses: DataFrame, root: str, batch: int, span: int = SPAN) -> DataFrame:
+    """Merge raw survey rows into the answer table under ``root`` as batch number ``batch``."""
+    return merge(answers_from_responses(responses), f"{root}/answers", f"{root}/batches/{batch}", "nps_id", span, latest())
+
+
+def current_answers(spark: SparkSession, root: str) -> DataFrame:
+    """The answer table under ``root``."""
+    return stored(spark, f"{root}/answers", ANSWERS)
 
 
 def run_answer_stream(spark: SparkSession, folder: str, root: str, available_now: bool = True):
     """Stream the ``nps_response`` source of ``folder`` into the answer table; returns the started query."""
     stream = spark.readStream.schema(source_schema("nps_response")).parquet(f"{folder.rstrip('/')}/nps_response*")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_answers(spark, batch, root)
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: merge_answers(rows, root, batch) and None)
+    writer = writer.option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -54,11 +54,10 @@ def test_latest_answer_is_order_independent(spark):
         (3, "2024-01-01 00:00:00", None, None, 4, None),
     ]
     root_a = tempfile.mkdtemp(prefix="answers-")
-    answers.merge_answers(spark, _responses(spark, rows[:3]), root_a, bucket_width=2)
-    answers.merge_answers(spark, _responses(spark, rows[3:]), root_a, bucket_width=2)
-    answers.merge_answers(spark, _responses(spark, rows[:2]), root_a, bucket_width=2)  # replay
+    for batch, part in enumerate((rows[:3], rows[3:], rows[:2])):  # the last one comes again
+        answers.merge_answers(_responses(spark, part), root_a, batch, span=2)
     root_b = tempfile.mkdtemp(prefix="answers-")
-    answers.merge_answers(spark, _responses(spark, list(reversed(rows))), root_b)
+    answers.merge_answers(_responses(spark, list(reversed(rows))), root_b, 0)
     a = sorted(tuple(r) for r in answers.current_answers(spark, root_a).collect())
     b = sorted(tuple(r) for r in answers.current_answers(spark, root_b).collect())
     assert a == b
@@ -68,44 +67,26 @@ def test_latest_answer_is_order_independent(spark):
     assert got[3][4] == 4
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 8])
-def test_online_activity_stream_matches_batch(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("swapped", [False, True])
+def test_online_activity_stream_matches_batch(spark, tmp_path, swapped):
     # sessions with resends, a longer-duration update, a late arrival and an invalid date
     src = tmp_path / "src"
     src.mkdir()
     first = [(1, "2024-01-01 10:00:00", 7, "web", "mobile", 10), (2, "2024-01-01 11:00:00", None, "web", "mobile", None),
              (3, "2024-01-02 09:00:00", 7, "ads", "desktop", 5), (4, "N/A", 8, "ads", "desktop", 3)]
     second = [(1, "2024-01-01 10:00:00", 7, "web", "mobile", 10), (1, "2024-01-01 10:00:00", 7, "web", "mobile", 25),
-              (5, "2023-12-31 23:00:00", 9, "web", "tablet", 1), (2, "2024-01-01 11:00:00", None, "web", "mobile", 4)]
+              (5, "2023-12-31 23:00:00", 9, "web", "tablet", 1), (2, "2024-01-01 11:00:00", None, "web", "mobile", 4),
+              (3, "2024-02-01 00:00:01", 11, "ads", "desktop", 2)]  # seen in another month, by another customer
     schema = "session_id bigint, started_at string, customer_id bigint, source string, device string, duration_seconds int"
     root = str(tmp_path / "out")
-    for i, rows in enumerate((first, second)):
+    for i, rows in enumerate((second, first) if swapped else (first, second)):
         spark.createDataFrame(rows, schema).toPandas().astype(
             {"customer_id": "Int64", "duration_seconds": "Int32"}
         ).to_parquet(src / f"web_session_{i}.parquet")
-        q = activity.run_online_activity(spark, str(src), root, compact_every=compact_every)
+        q = activity.run_online_activity(spark, str(src), root)
         q.awaitTermination()
     got = {r["date_sk"]: tuple(r)[1:] for r in activity.read_online_activity(spark, root).collect()}
-    assert got == {20240101: (2, 1, 29), 20240102: (1, 1, 5), 20231231: (1, 1, 1), None: (1, 1, 3)}
-    if compact_every == 1:
-        # each month's base already holds one row per session, and no covered batch is read again
-        history = activity.month_history(spark, root, [202401])
-        assert sorted(r[0] for r in history.select("session_id").collect()) == [1, 2, 3]
-
-
-def test_session_log_replay_after_compaction(spark, tmp_path):
-    # a batch logged and compacted again (as after a crash before its commit) changes no total
-    root = str(tmp_path / "out")
-    schema = "session_id bigint, started_at string, customer_id bigint, source string, device string, duration_seconds int"
-    rows = spark.createDataFrame([(1, "2024-03-01 10:00:00", 7, "web", "mobile", 10),
-                                  (1, "2024-03-01 10:00:00", 7, "web", "mobile", 12),
-                                  (2, "2024-03-02 10:00:00", None, "web", "mobile", 3)], schema)
-    logged = activity.log_rows(rows)
-    for batch_id in (0, 0, 1):
-        logged.write.mode("overwrite").partitionBy("month").parquet(f"{root}/log/batch_id={batch_id}")
-        activity.compact_months(spark, root, [202403], batch_id)
-    totals = activity.daily_totals(activity.sessions_of(activity.month_history(spark, root, [202403])))
-    assert sorted(tuple(r) for r in totals.collect()) == [(20240301, 1, 1, 12), (20240302, 1, 0, 3)]
+    assert got == {20240101: (2, 1, 29), 20240102: (1, 2, 5), 20231231: (1, 1, 1), None: (1, 1, 3)}
 
 
 def test_active_customers_approx_within_bounds(spark):
@@ -249,8 +230,3 @@ def test_ticket_trend_fills_empty_months(spark):
         (202405, 1, 3, Decimal("3.00"), Decimal("-8.00")),
     ]
     assert got[0][4] == 20.0 and got[1][4] is None and got[3][4] == 5.5
-
-
-def test_session_stream_rejects_zero_compaction_interval(spark, tmp_path):
-    with pytest.raises(ValueError):
-        activity.run_online_activity(spark, str(tmp_path), str(tmp_path / "out"), compact_every=0)
