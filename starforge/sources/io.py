@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
-from starforge.sources.schemas import SOURCE_NAMES, source_schema
+from starforge.sources.schemas import ALL_SOURCES, SOURCE_NAMES, source_schema
 
-# Text tokens read as missing from CSV exports.
-DEFAULT_NULL_TOKENS: tuple[str, ...] = ("",)
+# Fields read as missing from CSV exports, compared exactly.
+DEFAULT_NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
+#: Added to tables read from CSV on demand: the fields that do not fit their column's type.
+SET_ASIDE = "set_aside"
 
 
 class MissingSourceError(FileNotFoundError):
@@ -51,20 +53,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _fitted(text: Column, kind: DataType) -> Column:
+    """A field as a whole or decimal number; NULL if it is none, too large, or has more decimals than its type."""
+    scale = kind.scale if isinstance(kind, DecimalType) else 0
+    shape = rf"^[+-]?(\d+(\.\d{{0,{scale}}}0*)?|\.\d{{1,{max(scale, 1)}}}0*)$"
+    plain = F.trim(text)
+    return F.when(plain.rlike(shape), plain.try_cast(f"decimal(38,{scale})").try_cast(kind))
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
-    multiline: bool = False,
+    multiline: bool = True,
+    set_aside: bool = False,
 ) -> DataFrame:
-    """Read a CSV file with a header row.
+    """Read CSV files with a header row.
 
-    Columns are read as text by header name and then cast to ``schema`` when
-    one is given, so the column order of the file does not matter.  Integer
-    ids written as ``3.0`` are cast through decimal.  ``multiline`` allows
-    quoted newlines but prevents splitting a file, so use it only for
-    free-text tables.
+    Columns are read as text by header name and then converted to ``schema``
+    when one is given, so the column order of the file does not matter.  Text
+    stays as it is, with spaces and leading zeros.  Whole numbers may be written like
+    ``3.0``; a value that does not fit its type is never cut or rounded, but
+    read as NULL.  ``set_aside`` adds a column of that name, an array of these
+    values with their columns.
+
+    ``multiline`` allows line breaks in quoted text.  Spark then reads each file in one
+    task, so large tables should come in several files; without it, files are split.
     """
     df = (
         spark.read.option("header", True)
@@ -75,20 +90,20 @@ def csv_scan(
     )
     if schema is None:
         return df
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if null_tokens:
-            c = F.when(~c.isin(*null_tokens), c)
-        type_name = f.dataType.simpleString()
-        if type_name in ("bigint", "int", "smallint", "tinyint"):
-            c = c.try_cast("decimal(38,6)").try_cast(f.dataType)
-        elif type_name != "string":
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
+    cols, misfits = [], []
+    for f in schema.fields:
+        text = F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name))
+        if isinstance(f.dataType, StringType):
+            cols.append(text.alias(f.name))
+            continue
+        value = _fitted(text, f.dataType)
+        cols.append(value.alias(f.name))
+        misfits.append(F.when(text.isNotNull() & value.isNull(), F.struct(F.lit(f.name).alias("column"), text.alias("text"))))
+    if set_aside:
+        cols.append(F.filter(F.array(*misfits), lambda x: x.isNotNull()).alias(SET_ASIDE))
     return df.select(*cols)
 
 
@@ -113,6 +128,45 @@ def read_sources(
     return {n: read_source(spark, folder, n, fmt) for n in names}
 
 
+def ingest_csv(spark: SparkSession, folder: str, target: str, names: Iterable[str] = ALL_SOURCES) -> DataFrame:
+    """Load CSV sources into typed tables under ``target``; values that did not fit, as table, column and text.
+
+    Sources lie in ``folder`` as ``<name>.csv``, a file or a folder of files; a
+    missing one is an error before anything is written.  Each is parsed once:
+    its misfits are stored beside its columns and returned from there.
+    """
+    for name in names:
+        if not exists(spark, _source_path(folder, name, "csv")):
+            raise MissingSourceError(f"source {name!r} not found in {folder}")
+    found = None
+    for name in names:
+        rows = csv_scan(spark, _source_path(folder, name, "csv"), source_schema(name), set_aside=True)
+        write_table(rows, _source_path(target, name, "parquet"))
+        stored = spark.read.parquet(_source_path(target, name, "parquet"))
+        misfits = stored.select(F.lit(name).alias("table"), F.inline(SET_ASIDE))
+        found = misfits if found is None else found.unionByName(misfits)
+    return found
+
+
+def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, code points of all texts, and the sum of all numbers; one pass a table."""
+    parts = None
+    for name, df in tables.items():
+        totals, rows = [F.count(F.lit(1)).alias("rows")], []
+        for f in df.schema.fields:
+            text = isinstance(f.dataType, StringType)
+            measure = F.sum(F.length(f.name)) if text else F.sum(F.col(f.name).cast("decimal(28,2)")).cast("decimal(38,2)")
+            totals += [F.count(f.name).alias(f"n_{f.name}"), measure.alias(f"sum_{f.name}")]
+            rows.append(F.struct(
+                F.lit(name).alias("table"), F.lit(f.name).alias("column"), F.col("rows").alias("n_rows"),
+                (F.col("rows") - F.col(f"n_{f.name}")).alias("n_null"),
+                (F.col(f"sum_{f.name}") if text else F.lit(None)).cast("bigint").alias("n_chars"),
+                (F.lit(None) if text else F.col(f"sum_{f.name}")).cast("decimal(38,2)").alias("total")))
+        part = df.agg(*totals).select(F.inline(F.array(*rows)))
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
 def extract_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Row and column count of every raw source; fails if one is missing.
 

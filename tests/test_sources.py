@@ -1,8 +1,10 @@
 """Reading and writing sources: CSV round trip with awkward text, declared schemas, missing sources."""
 
 import os
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from starforge.sources import io
 from starforge.sources.schemas import SOURCE_NAMES, source_schema
@@ -54,3 +56,21 @@ def test_row_counts_of_all_sources(spark, sf0001):
     assert set(got) == set(SOURCE_NAMES)
     assert got["sales_channel"] == (4, 3)
     assert all(n > 0 for n, _ in got.values())
+
+
+def test_csv_values_that_do_not_fit_are_set_aside(spark, tmp_path):
+    text = ('id,note,price,n\n3.0," two\nlines, ""quoted"" ",1.50,7\n2.5,007,1.555,NA\n'
+            '9223372036854775808,null,1e3,x\n-4,,2.500,3000000000\n')
+    (tmp_path / "t.csv").write_text(text)
+    schema = StructType.fromDDL("id bigint, note string, price decimal(18,2), n int")
+    rows = io.csv_scan(spark, f"{tmp_path}/t.csv", schema, set_aside=True).collect()
+    assert [tuple(r)[:4] for r in rows] == [
+        (3, ' two\nlines, "quoted" ', Decimal("1.50"), 7), (None, "007", None, None), (None, None, None, None), (-4, None, Decimal("2.50"), None)]
+    assert [[tuple(x) for x in r["set_aside"]] for r in rows] == [
+        [], [("id", "2.5"), ("price", "1.555")], [("id", "9223372036854775808"), ("price", "1e3"), ("n", "x")], [("n", "3000000000")]]
+
+
+def test_a_missing_csv_source_stops_the_load(spark, tmp_path):
+    with pytest.raises(io.MissingSourceError):
+        io.ingest_csv(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
