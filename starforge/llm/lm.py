@@ -41,6 +41,8 @@ ENDS, REST = CLASSES, CLASSES + 1
 RARE = 127
 #: Words whose classes are chosen at a time.
 CHOSEN = 512
+#: Occurrences of words that a task gathers before it hands them on, sorted by word.
+GATHERED = 1 << 21
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -224,7 +226,9 @@ def best_classes(between: np.ndarray, first: np.ndarray, near: np.ndarray, n: np
     """
     size, words = len(between), len(first) - 1
     beside = np.concatenate([between, between.T])[:, :CLASSES]
-    gains = _h(beside[near] + n[:, None]) - _h(beside)[near]
+    pair, which = np.unique(n * len(beside) + near, return_inverse=True)  # few differ, as most words are rare
+    times, its = np.divmod(pair, len(beside))
+    gains = (_h(beside[its] + times[:, None]) - _h(beside[its]))[which]
     same = np.flatnonzero(near % size < CLASSES)
     gains[same, near[same] % size] = 0
     around = np.zeros((words, 2, size))
@@ -236,6 +240,44 @@ def best_classes(between: np.ndarray, first: np.ndarray, near: np.ndarray, n: np
     return np.argmax(total, 1)
 
 
+def _by_word(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row for each word, with the classes beside all its occurrences as characters."""
+    word, near = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(word, kind="stable")
+    word = word[order]
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+    offsets = near.shape[1] * np.append(first, len(word))
+    characters = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(near[order].tobytes())]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(word[first].view(np.int64)), pa.Array.from_buffers(pa.string(), len(first), characters)], ["word", "near"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch], kinds: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Words with the counts of the classes beside them, from rows sorted by word.
+
+    Yields words, where each begins in the counts, and the counts as classes
+    and numbers.  Of a word whose rows go on in the next batch only the sums
+    are kept, at most one for each class.
+    """
+    word, near, n = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        texts = texts_of(batch.column("near"))
+        word = np.append(word, np.repeat(batch.column("word").to_numpy(), np.diff(texts.offsets)))
+        if not len(word):
+            continue
+        owner = np.cumsum(np.append(False, word[1:] != word[:-1]))
+        pair, at, which = np.unique(owner * kinds + np.append(near, texts.data), return_index=True, return_inverse=True)
+        n = np.bincount(which, np.append(n, np.ones(len(texts.data)))).astype(np.int64)
+        word, near = word[at], pair % kinds
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        last = first[-1]
+        if last:
+            yield word[first[:-1]], first, near[:last], n[:last]
+        word, near, n = word[last:], near[last:], n[last:]
+    if len(word):
+        yield word[:1], np.array([0, len(word)]), near, n
+
+
 def other_classes(docs: DataFrame, words: np.ndarray, kinds: np.ndarray) -> DataFrame:
     """Count and class of every word of the texts that is not among ``words``, whose classes are ``kinds``."""
     lexicon, known, size = Lexicon(words), np.append(kinds, REST), CLASSES + 2
@@ -246,31 +288,34 @@ def other_classes(docs: DataFrame, words: np.ndarray, kinds: np.ndarray) -> Data
 
     between = tally(docs, follow, size * size).reshape(size, size).astype(float)
 
-    def around(_: pa.RecordBatch, texts: Texts) -> dict:
-        tokens = tokens_of(texts)
-        code = lexicon(tokens.hash)
-        kind = known[code]
-        mine = code == len(words)
-        word, which = np.unique(tokens.hash[mine], return_inverse=True)
-        near = np.concatenate([_adjacent(tokens, kind, ENDS)[mine], size + np.append(kind[1:], ENDS)[mine]])
-        pair, n = np.unique(np.tile(which, 2) * 2 * size + near, return_counts=True)
-        return {"word": word[pair // (2 * size)].view(np.int64), "near": pair % (2 * size), "n": n}
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size_found = [], 0
+        for batch in batches:
+            for rows in chunks(batch, "text"):
+                tokens = tokens_of(texts_of(rows.column("text")))
+                code = lexicon(tokens.hash)
+                kind, mine = known[code], code == len(words)
+                beside = np.stack([_adjacent(tokens, kind, ENDS)[mine], size + np.append(kind[1:], ENDS)[mine]], 1)
+                found.append((tokens.hash[mine], beside.astype(np.uint8)))
+                size_found += len(beside)
+                if size_found >= GATHERED:
+                    yield _by_word(found)
+                    found, size_found = [], 0
+        if size_found:
+            yield _by_word(found)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHOSEN):
-                rows = batch.slice(at, CHOSEN)
-                first = np.append(0, np.cumsum(rows.column("around").value_lengths().to_numpy()))
-                near, n = (x.to_numpy() for x in rows.column("around").flatten().flatten())
-                word = rows.column("word").to_numpy()
-                kind = np.where(word.view(np.uint64) == END, ENDS, best_classes(between, first, near, n))
-                count = np.add.reduceat(np.where(near < size, n, 0), first[:-1])
+        for words_, first, near, n in _summed(batches, 2 * size):
+            for at in range(0, len(words_), CHOSEN):
+                word, ends = words_[at : at + CHOSEN], first[at : at + CHOSEN + 1]
+                here, ends = slice(ends[0], ends[-1]), ends - ends[0]
+                kind = np.where(word.view(np.uint64) == END, ENDS, best_classes(between, ends, near[here], n[here]))
+                count = np.add.reduceat(np.where(near[here] < size, n[here], 0), ends[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count), pa.array(kind)], ["word", "n", "kind"])
 
     return (
-        map_texts(docs.select("text"), around, "word long, near long, n long")
-        .groupBy("word", "near").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("around"))
+        docs.select("text").mapInArrow(around, "word long, near string")
+        .repartition("word").sortWithinPartitions("word")
         .mapInArrow(choose, "word long, n long, kind long")
     )
 
@@ -279,9 +324,9 @@ def coded(docs: DataFrame, words: np.ndarray, n: np.ndarray, kinds: np.ndarray,
     """Every text as the classes of its tokens.
 
     ``n`` and ``kinds`` are those of ``words``; ``rare`` has word, n and kind of
-    all others.  Returns doc_id, n_known, seen (the sum of the logarithms of
-    the tokens' counts), kinds (a character for each token, whose code is its
-    class or RARE) and rare_kinds (the classes of the rare tokens in order).
+    all others.  Returns doc_id, learned, n_known, seen (the sum of the
+    logarithms of the tokens' counts) and kinds (a character for each token,
+    whose code is its class).
     """
     lexicon, codes, weight = Lexicon(words), np.append(kinds, RARE).astype(np.uint8), np.append(np.log10(n + 0.1), 0.0)
 
@@ -292,12 +337,20 @@ def coded(docs: DataFrame, words: np.ndarray, n: np.ndarray, kinds: np.ndarray,
         sums = lambda x: np.add.reduceat(x, tokens.first[:-1])
         offsets = np.append(0, np.cumsum(sums(rare.astype(np.int64))))
         characters = [None, pa.py_buffer(tokens.first.astype(np.int32)), pa.py_buffer(codes[code])]
-        return {"doc_id": batch.column("doc_id"), "n_known": sums((~rare).astype(np.int64)), "seen": sums(weight[code]),
+        return {"doc_id": batch.column("doc_id"), "learned": batch.column("learned"),
+                "n_known": sums((~rare).astype(np.int64)), "seen": sums(weight[code]),
                 "kinds": pa.Array.from_buffers(pa.string(), batch.num_rows, characters),
                 "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.hash[rare].view(np.int64)))}
 
-    schema = "doc_id long, n_known long, seen double, kinds string, rare array<long>"
-    texts = saved(map_texts(docs.select(F.col("doc_id").cast("long"), "text"), code_texts, schema)
+    def fill(batch: pa.RecordBatch, texts: Texts) -> dict:
+        kind = texts.data.copy()
+        kind[kind == RARE] = batch.column("rare_kinds").flatten().to_numpy()
+        characters = [None, pa.py_buffer(texts.offsets.astype(np.int32)), pa.py_buffer(kind)]
+        return {c: batch.column(c) for c in ("doc_id", "learned", "n_known", "seen")} | {
+            "kinds": pa.Array.from_buffers(pa.string(), batch.num_rows, characters)}
+
+    schema = "doc_id long, learned boolean, n_known long, seen double, kinds string"
+    texts = saved(map_texts(docs, code_texts, schema + ", rare array<long>")
                   .withColumn("at", F.monotonically_increasing_id()))
     found = (
         texts.select("at", F.posexplode("rare").alias("place", "word"))
@@ -306,26 +359,29 @@ def coded(docs: DataFrame, words: np.ndarray, n: np.ndarray, kinds: np.ndarray,
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more"), F.count("n").alias("known"),
             F.sort_array(F.collect_list(F.struct("place", F.coalesce("kind", F.lit(REST)).alias("kind")))).alias("found"))
     )
-    return texts.join(found, "at", "left").select(
-        "doc_id", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+    whole = texts.join(found, "at", "left").select(
+        "doc_id", "learned", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("seen") + F.coalesce("more", F.lit(0.0))).alias("seen"), "kinds", F.col("found.kind").alias("rare_kinds"))
+    return map_texts(whole, fill, schema, "kinds")
 
 
-def _moves(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _moves(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The class before each token of coded texts, and its own."""
     kind = texts.data.astype(np.int64)
-    kind[kind == RARE] = batch.column("rare_kinds").flatten().to_numpy()
     return _adjacent(Tokens(kind, texts.offsets), kind, ENDS), kind
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score(docs: DataFrame, learned: Column) -> DataFrame:
     """Log10 probability of every text under the class model and under single-word counts.
 
-    Both tables have doc_id and text; other columns are ignored.  Returns
-    doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score and score.  A null or empty text is one end token.  Repeated
-    rows are scored each.  Without training texts every token is unknown.
+    ``docs`` has doc_id and text; the model is learned from the rows for which
+    ``learned`` is true.  Returns doc_id, learned, n_tokens, n_known (tokens
+    seen in training), train_tokens, base_score and score.  A null or empty
+    text is one end token.  Repeated rows are scored each.  Without training
+    texts every token is unknown.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    training = docs.where("learned")
     counts = saved(word_counts(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     words, n, least = _frequent(counts)
@@ -339,12 +395,13 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
         members[row["kind"]] += row["count"]
     members[REST] += 1
 
-    def follow(batch: pa.RecordBatch, texts: Texts) -> dict:
-        before, kind = _moves(batch, texts)
+    def follow(_: pa.RecordBatch, texts: Texts) -> dict:
+        before, kind = _moves(texts)
         code, times = np.unique(before * size + kind, return_counts=True)
         return {"code": code, "n": times}
 
-    found = (map_texts(coded(training, words, n, kinds, rare), follow, "code long, n long", "kinds")
+    texts = saved(coded(docs, words, n, kinds, rare))
+    found = (map_texts(texts.where("learned").select("kinds"), follow, "code long, n long", "kinds")
              .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
     moves = np.zeros(size * size, np.int64)
     moves[found.column("code").to_numpy()] = found.column("n").to_numpy()
@@ -354,18 +411,17 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     base = -np.log10(total + 0.1 * (distinct + 1))
 
     def measure(batch: pa.RecordBatch, texts: Texts) -> dict:
-        before, kind = _moves(batch, texts)
+        before, kind = _moves(texts)
         length, seen = np.diff(texts.offsets), batch.column("seen").to_numpy()
-        return {"doc_id": batch.column("doc_id"), "n_tokens": length, "n_known": batch.column("n_known"),
+        return {"doc_id": batch.column("doc_id"), "learned": batch.column("learned"), "n_tokens": length, "n_known": batch.column("n_known"),
                 "train_tokens": np.full(len(length), total), "base_score": seen + length * base,
                 "score": seen + np.add.reduceat(move[before, kind] + emit[kind], texts.offsets[:-1])}
 
-    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return map_texts(coded(docs, words, n, kinds, rare), measure, schema, "kinds")
+    schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return map_texts(texts, measure, schema, "kinds")
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by a model of the documents outside the held-out fold."""
-    docs = read(spark, folder, "documents")
-    scored = score(docs, docs.where(~held_out()))
-    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scored = score(read(spark, folder, "documents"), ~held_out())
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

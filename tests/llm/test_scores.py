@@ -7,12 +7,19 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from starforge.llm import classifier, lm, rules
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def scores(asked, training):
+    """Scores of the rows asked for, under a model of the others."""
+    rows = asked.withColumn("known", F.lit(False)).unionByName(training.withColumn("known", F.lit(True)))
+    return lm.score(rows, F.col("known")).where("not learned")
+
+
 def test_rule_counts(documents, corpus):
     again = "one two three four five six seven eight nine ten\n"
     rows = [*corpus, (200, again * 5 + "#*$%&|<> tail"), (201, " \n \nx\nx\n y"), (202, "é ü\n" * 3)]
@@ -76,7 +83,7 @@ def test_language_model(documents, corpus, monkeypatch):
     count = Counter(x for _, t in train for x in tokens(t))
     total, share = sum(count.values()), 0.1 * (len(count) + 1)
     rows = [*corpus, (300, "never SEEN Word1 word1")]
-    found = lm.score(documents(rows), documents(train)).collect()
+    found = scores(documents(rows), documents(train)).collect()
     want = sorted((len(x), sum(count[w] > 0 for w in x), round(sum(math.log10((count[w] + 0.1) / (total + share)) for w in x), 6))
                   for x in (tokens(t) for _, t in rows))
     assert sorted((r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in found) == want
@@ -87,9 +94,9 @@ def test_classes_help_where_word_order_tells(documents):
     rng = random.Random(5)
     names, verbs = [f"n{i}" for i in range(60)], [f"v{i}" for i in range(60)]
     rows = [(i, " ".join(rng.choice(names) + " " + rng.choice(verbs) for _ in range(50))) for i in range(200)]
-    found = lm.score(documents(rows[:20]), documents(rows[20:])).collect()
+    found = scores(documents(rows[:20]), documents(rows[20:])).collect()
     assert sum(r["score"] for r in found) > 0.9 * sum(r["base_score"] for r in found)
-    assert lm.score(documents([(1, "a")]), documents([])).first()["n_known"] == 0
+    assert scores(documents([(1, "a")]), documents([])).first()["n_known"] == 0
 
 
 def test_every_word_gets_the_class_of_its_surroundings(documents, monkeypatch):
@@ -101,7 +108,7 @@ def test_every_word_gets_the_class_of_its_surroundings(documents, monkeypatch):
     rows = [(i, " ".join(pick(0) + " " + pick(1) for _ in range(50))) for i in range(300)]
     in_order = lambda first, second: " ".join(rng.choice(rare[first]) + " " + rng.choice(rare[second]) for _ in range(50))
     asked = [(i, in_order(0, i % 2)) for i in range(300, 340)]  # odd ones alternate as the training texts do
-    found = {r["doc_id"]: r["score"] - r["base_score"] for r in lm.score(documents(asked), documents(rows)).collect()}
+    found = {r["doc_id"]: r["score"] - r["base_score"] for r in scores(documents(asked), documents(rows)).collect()}
     assert min(x for i, x in found.items() if i % 2) > max(x for i, x in found.items() if i % 2 == 0)
 
 
