@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts that the visits under one entry are dealt over, as a third of all pages may share a host and most a top-level domain.
+PARTS = 16
 MATCH = "array<struct<list: string, entry: string, since: timestamp>>"
 
 
@@ -58,8 +60,8 @@ def listed(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     visits = captures.where("url is not null and fetched_at is not null").select("url", F.col("fetched_at").cast("timestamp").alias("at")).distinct()
     found = (
-        visits.withColumn("entry", F.explode(covering("url")))
-        .join(active_intervals(changes), "entry")
+        visits.withColumn("entry", F.explode(covering("url"))).withColumn("part", F.pmod(F.xxhash64("url", "at"), F.lit(PARTS)))
+        .join(active_intervals(changes).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["entry", "part"])
         .where((F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
         .groupBy(F.col("url").alias("__url"), F.col("at").alias("__at"))
         .agg(F.sort_array(F.collect_list(F.struct("list", "entry", "since"))).alias("__matches"))
