@@ -606,3 +606,11 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The seven KPIs by quarter and sales channel, with all subtotals."""
     return metrics.kpi_cube(_src(spark, folder, *CHANNEL, *ORDER_SOURCES, "payment", "shipment", "web_session", "nps_response"))
+
+
+def kpi_by_province(spark: SparkSession, folder: str, first: str = "2024-11-15", last: str = "2025-02-14") -> DataFrame:
+    """The seven KPIs from ``first`` to ``last`` (ISO dates, both included) by the province where the customer lives."""
+    from starforge.plans import regional
+
+    src = _src(spark, folder, *ORDER_SOURCES, *GEO, "payment", "shipment", "web_session", "nps_response", "shopper")
+    return regional.kpi_by_province(src, (first, last))
