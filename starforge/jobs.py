@@ -334,13 +334,18 @@ DATABASE = "starforge"
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Where builds write: ``starforge.warehouse.dir``; in local mode, by default, a folder under the checkpoint folder."""
+    """Where builds write: ``starforge.warehouse.dir``, by default a folder in the session's SQL warehouse.
+
+    In local mode the default lies under the checkpoint folder instead, so that trial runs leave no warehouse behind.
+    """
     from starforge.operators.keys import checkpoint_dir
 
     configured = spark.conf.get("starforge.warehouse.dir", None)
-    if not configured and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set starforge.warehouse.dir to the folder that holds the warehouse")
-    return configured or f"{checkpoint_dir(spark).rstrip('/')}/starforge-warehouse"
+    if configured:
+        return configured
+    local = spark.sparkContext.master.startswith("local")
+    shared = checkpoint_dir(spark) if local else spark.conf.get("spark.sql.warehouse.dir")
+    return f"{shared.rstrip('/')}/starforge-warehouse"
 
 
 def _build(spark: SparkSession, folder: str, database: str | None = None):

@@ -19,6 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
+        .config("spark.sql.warehouse.dir", f"{ckpt}/tables")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
