@@ -7,6 +7,7 @@ from starforge.sources.io import exists
 
 WRITING = [
     "build_dimensions",
+    "build_warehouse",
 ]
 
 
