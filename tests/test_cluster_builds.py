@@ -8,6 +8,7 @@ from starforge.sources.io import exists
 WRITING = [
     "build_dimensions",
     "build_warehouse",
+    "build_facts",
 ]
 
 
