@@ -9,6 +9,7 @@ WRITING = [
     "build_dimensions",
     "build_warehouse",
     "build_facts",
+    "dq_suite",
 ]
 
 
