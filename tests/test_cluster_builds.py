@@ -10,6 +10,7 @@ WRITING = [
     "build_warehouse",
     "build_facts",
     "dq_suite",
+    "nps_latest_answer",
 ]
 
 
