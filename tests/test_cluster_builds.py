@@ -11,6 +11,7 @@ WRITING = [
     "build_facts",
     "dq_suite",
     "nps_latest_answer",
+    "online_activity_stream",
 ]
 
 
