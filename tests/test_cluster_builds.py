@@ -12,6 +12,7 @@ WRITING = [
     "dq_suite",
     "nps_latest_answer",
     "online_activity_stream",
+    "row_count_audit",
 ]
 
 
