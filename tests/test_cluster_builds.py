@@ -13,6 +13,7 @@ WRITING = [
     "nps_latest_answer",
     "online_activity_stream",
     "row_count_audit",
+    "publish_star",
 ]
 
 
