@@ -14,6 +14,7 @@ WRITING = [
     "online_activity_stream",
     "row_count_audit",
     "publish_star",
+    "validate_sources",
 ]
 
 
