@@ -6,6 +6,10 @@ key present twice in the dimension multiplies rows (report those with
 broadcasts a side only once its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise keeps a sort-merge join,
 splitting skewed partitions.
+
+Rows without a key match nothing, yet a join would send them all to one task: a
+shop's orders, for instance, have no shipping address.  A second join key, 0 for
+all other rows, spreads them.
 """
 
 from __future__ import annotations
@@ -26,11 +30,16 @@ def lookup_attributes(
 ) -> DataFrame:
     """Copy dimension columns onto ``df`` (``columns`` maps dimension column -> new name).
 
-    NULL keys never match unless ``null_safe`` is set.
+    NULL keys never match unless ``null_safe`` is set.  Rows without a key are
+    spread by the first column of ``df``, which should tell them apart.
     """
     right = dim.select(F.col(dim_key).alias("__lk_key"), *[F.col(s).alias(t) for s, t in columns.items()])
-    cond = F.col(fk).eqNullSafe(F.col("__lk_key")) if null_safe else F.col(fk) == F.col("__lk_key")
-    return df.join(right, cond, "left").drop("__lk_key")
+    if null_safe:
+        return df.join(right, F.col(fk).eqNullSafe(F.col("__lk_key")), "left").drop("__lk_key")
+    # always 0, but no literal: the optimizer would take that out of the join's keys
+    right = right.withColumn("__lk_spread", F.pmod(F.xxhash64("__lk_key"), F.lit(1)))
+    spread = F.when(F.col(fk).isNull(), F.xxhash64(df.columns[0])).otherwise(F.lit(0))
+    return df.join(right, (F.col(fk) == F.col("__lk_key")) & (spread == F.col("__lk_spread")), "left").drop("__lk_key", "__lk_spread")
 
 
 def lookup_surrogate_key(

@@ -1,6 +1,7 @@
 """Generic operators on small built inputs."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -84,3 +85,21 @@ def test_quality_checks_find_faults(spark):
     empty = spark.createDataFrame([], "id long")
     assert not quality.not_empty(empty, "t").collect()[0]["passed"]
     assert quality.not_empty(df, "t").collect()[0]["passed"]
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    orders = spark.range(4000).select(F.col("id").alias("order_id"), F.when(F.col("id") < 1000, F.col("id") % 50).alias("address_id"))
+    addresses = spark.range(40).select(F.col("id").alias("address"), (F.col("id") * 2).alias("province"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = lookups.lookup_attributes(orders, addresses, "address_id", "address", {"province": "province"})
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = {i: 2 * (i % 50) if i < 1000 and i % 50 < 40 else None for i in range(4000)}
+    assert len(rows) == 4000 and {r["order_id"]: r["province"] for r in rows} == expected
+    assert max(Counter(r["task"] for r in rows if r["address_id"] is None).values()) < 1000
