@@ -271,6 +271,8 @@ def pieces(docs: DataFrame, tokenizer_file: bytes, capacity: int = TOKENS) -> Da
 
     def cut(batch: pa.RecordBatch, texts: Texts) -> dict:
         if not kept:
+            # a task has one core; threads of the tokenizer's own would each keep memory in the worker
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kept.append(KnownWords(load_tokenizer(tokenizer_file)))
         ids, begin = token_ids(texts, kept[0])
         number = -(-np.diff(begin) // capacity)

@@ -91,3 +91,14 @@ def test_pipeline(spark, documents, corpus, tmp_path):
     spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() > 20 and packed.where("length > 4096 or doc_id in (100, 101, 103)").count() == 0
+
+
+def test_tasks_tokenize_in_one_thread(documents, monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    monkeypatch.setattr(packing, "map_texts", lambda docs, function, schema: function)
+    with open(TOKENIZER, "rb") as file:
+        in_task = packing.pieces(documents([(1, "one")]), file.read())
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1], "row": [1], "text": ["one word"]})
+    assert len(in_task(rows, texts_of(rows.column("text")))["length"]) == 1
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
