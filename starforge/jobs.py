@@ -337,15 +337,19 @@ def warehouse_root(spark: SparkSession) -> str:
     """Where builds write: ``starforge.warehouse.dir``, by default a folder in the session's SQL warehouse.
 
     In local mode the default lies under the checkpoint folder instead, so that trial runs leave no warehouse behind.
+    So it does on a cluster with no SQL warehouse set: Spark's own default is a folder where the driver was started,
+    and each executor would write to its own disk.
     """
     from starforge.operators.keys import checkpoint_dir
 
     configured = spark.conf.get("starforge.warehouse.dir", None)
     if configured:
         return configured
-    local = spark.sparkContext.master.startswith("local")
-    shared = checkpoint_dir(spark) if local else spark.conf.get("spark.sql.warehouse.dir")
-    return f"{shared.rstrip('/')}/starforge-warehouse"
+    sc, shared = spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = f"file:{sc._jvm.java.lang.System.getProperty('user.dir').rstrip('/')}/spark-warehouse"
+    if sc.master.startswith("local") or shared == unset:
+        shared = checkpoint_dir(spark).rstrip("/")
+    return f"{shared}/starforge-warehouse"
 
 
 def _build(spark: SparkSession, folder: str, database: str | None = None):
